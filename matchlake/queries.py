@@ -146,3 +146,106 @@ def stadium_stats_by_tournament(spark: SparkSession, folder: str) -> DataFrame:
     w = warehouse_for(spark, folder)
     return kpis.stadium_stats_by_tournament(w.gold_fct_matches, w.gold_dim_stadiums,
                                             w.gold_dim_tournaments)
+
+
+# measures and reports --------------------------------------------------------
+
+def _report(name: str):
+    from matchlake.plans import reports
+
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return getattr(reports, name)(warehouse_for(spark, folder))
+    return run
+
+
+def star_measures(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine report measures over the whole match fact."""
+    return _report("star_measures")(spark, folder)
+
+
+def measures_by_tournament(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("measures_by_tournament")(spark, folder)
+
+
+def measures_by_team_role(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("measures_by_team_role")(spark, folder)
+
+
+def measures_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("measures_by_weekday")(spark, folder)
+
+
+def measures_by_round(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("measures_by_round")(spark, folder)
+
+
+def goals_by_kickoff_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("goals_by_kickoff_hour")(spark, folder)
+
+
+def measures_under_result_filter(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("measures_under_result_filter")(spark, folder)
+
+
+def cross_filter_teams(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("cross_filter_teams")(spark, folder)
+
+
+def cross_filter_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("cross_filter_dates")(spark, folder)
+
+
+def default_sums_by_tournament(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("default_sums_by_tournament")(spark, folder)
+
+
+def kpi_default_sums(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("kpi_default_sums")(spark, folder)
+
+
+def report_goals_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("goals_by_group")(spark, folder)
+
+
+def report_goals_by_visiting_team(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("goals_by_visiting_team")(spark, folder)
+
+
+def report_goals_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("goals_by_weekday")(spark, folder)
+
+
+def report_match_days_by_result(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("match_days_by_result")(spark, folder)
+
+
+def approx_match_days_by_result(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("approx_match_days_by_result")(spark, folder)
+
+
+def report_origin_selector(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("origin_selector")(spark, folder)
+
+
+def report_origin_audit_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("origin_audit_by_team")(spark, folder)
+
+
+def report_origin_audit_by_stadium(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("origin_audit_by_stadium")(spark, folder)
+
+
+def kpi_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("kpi_invariants")(spark, folder)
+
+
+def duplicate_match_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("duplicate_match_ids")(spark, folder)
+
+
+def unseeded_teams(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("unseeded_teams")(spark, folder)
+
+
+def population_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("population_by_team")(spark, folder)
