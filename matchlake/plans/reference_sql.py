@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from matchlake.plans import bronze, gold, kpis, reports, silver
+from matchlake.plans import bronze, gold, kpis, quality, reports, silver
 
 MODEL_SQL: dict[str, str] = {
     "population_csv_load": bronze.POPULATION_CSV_LOAD_SQL,
@@ -39,6 +39,7 @@ MODEL_SQL: dict[str, str] = {
     "stadium_stats_by_tournament": kpis.STADIUM_STATS_BY_TOURNAMENT_SQL,
     "kpi_tournament_summary": kpis.KPI_TOURNAMENT_SUMMARY_SQL,
     **reports.REPORT_SQL,
+    **quality.QUALITY_SQL,
 }
 
 

@@ -249,3 +249,30 @@ def unseeded_teams(spark: SparkSession, folder: str) -> DataFrame:
 
 def population_by_team(spark: SparkSession, folder: str) -> DataFrame:
     return _report("population_by_team")(spark, folder)
+
+
+# data checks -------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    from matchlake.plans.quality import run_declared
+    return run_declared(warehouse_for(spark, folder), ("not_null",))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    from matchlake.plans.quality import run_declared
+    return run_declared(warehouse_for(spark, folder), ("unique",))
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    from matchlake.plans.quality import run_declared
+    return run_declared(warehouse_for(spark, folder), ("accepted_values",))
+
+
+def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from matchlake.plans.quality import run_declared
+    return run_declared(warehouse_for(spark, folder), ("relationships",))
+
+
+def data_check_report(spark: SparkSession, folder: str) -> DataFrame:
+    from matchlake.plans.quality import data_check_report as report
+    return report(warehouse_for(spark, folder))
