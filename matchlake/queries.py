@@ -276,3 +276,127 @@ def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 def data_check_report(spark: SparkSession, folder: str) -> DataFrame:
     from matchlake.plans.quality import data_check_report as report
     return report(warehouse_for(spark, folder))
+
+
+# landing, catalog and publishing -------------------------------------------------
+#
+# These queries write to the catalog.  Each run uses a fresh Layout (schemas with
+# a prefix of their own, under the session's checkpoint folder), so a run never
+# sees tables of another and "into an empty catalog" holds for every run.
+
+def _layout(spark: SparkSession):
+    from matchlake.sources.catalog import Layout
+    return Layout.fresh(spark)
+
+
+def _source(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    from matchlake.sources.tables import read_table
+    return read_table(spark, folder, name)
+
+
+def flat_feed_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the flat feed into raw.euro_matches_raw as text, appending."""
+    from matchlake.sources.landing import land_snapshot
+    table = land_snapshot(spark, _source(spark, folder, "match_feed"), _layout(spark),
+                          "euro_matches_raw")
+    return spark.table(table)
+
+
+def flat_feed_external_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the flat feed as a live raw table and read it."""
+    from matchlake.sources.landing import register_external
+    table = register_external(spark, _layout(spark), "euro_matches_raw", "parquet",
+                              f"{folder.rstrip('/')}/match_feed.parquet")
+    return spark.table(table)
+
+
+def relational_schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of the flat feed's source table in ordinal order with their types."""
+    from matchlake.sources.landing import schema_frame
+    return schema_frame(spark, _source(spark, folder, "match_feed"))
+
+
+def document_collection_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the document collection as the all-text raw.eurocup table."""
+    from matchlake.plans.refresh import land_documents
+    table = land_documents(spark, _source(spark, folder, "cup_documents"), _layout(spark))
+    return spark.table(table)
+
+
+def document_key_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-level keys of the collection in order of first appearance."""
+    from matchlake.sources.documents import key_union
+    return key_union(_source(spark, folder, "cup_documents"))
+
+
+def document_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
+    """The live document table's columns and types, from the smallest-_id document."""
+    from matchlake.sources.documents import inferred_columns
+    cols = inferred_columns(spark, _source(spark, folder, "cup_documents"))
+    return spark.createDataFrame([(i + 1, c, t) for i, (c, t) in enumerate(cols)],
+                                 "ordinal int, column_name string, data_type string")
+
+
+def document_external_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The collection as a live typed view: sample schema, nested values as JSON."""
+    from matchlake.sources.documents import external_document_view
+    return external_document_view(spark, _source(spark, folder, "cup_documents"))
+
+
+def team_codes_seed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the seed into seed.team_codes, replacing it."""
+    from matchlake.sources.landing import load_seed
+    table = load_seed(spark, _source(spark, folder, "team_codes"), _layout(spark))
+    return spark.table(table)
+
+
+def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish every model of bronze, silver, gold and the seed; row counts per table."""
+    from matchlake.plans.refresh import publish_layers as publish
+    return publish(spark, warehouse_for(spark, folder), _layout(spark))
+
+
+def gold_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the ten gold tables as Parquet snapshots; row counts per table."""
+    from matchlake.plans.refresh import export_gold
+    layout = _layout(spark)
+    return export_gold(spark, warehouse_for(spark, folder), f"{layout.location}/gold_export")
+
+
+def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole refresh from the raw sources; returns the run's check report."""
+    from matchlake.plans.refresh import RefreshSources, refresh
+    return refresh(spark, RefreshSources.from_folder(spark, folder), _layout(spark))
+
+
+def warehouse_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """A refresh stopped after the silver layer, then run again to the end."""
+    from matchlake.plans.refresh import RefreshSources, refresh
+    layout = _layout(spark)
+    sources = RefreshSources.from_folder(spark, folder)
+    refresh(spark, sources, layout, until="silver")
+    return refresh(spark, sources, layout)
+
+
+def check_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Two check runs, 'r1' and 'r2', appended to a new history table."""
+    from matchlake.plans.quality import append_history, data_check_report
+    path = f"{_layout(spark).location}/check_history"
+    report = data_check_report(warehouse_for(spark, folder))
+    for run_id in ("r1", "r2"):
+        append_history(spark, report, path, run_id)
+    return spark.read.parquet(path)
+
+
+def repeated_landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Tournament summary after the documents were landed twice in append mode."""
+    from matchlake.plans.refresh import land_documents
+    from matchlake.sources.tables import SourceTables
+    layout = _layout(spark)
+    documents = _source(spark, folder, "cup_documents")
+    land_documents(spark, documents, layout)
+    table = land_documents(spark, documents, layout)
+    sources = SourceTables.from_folder(spark, folder)
+    w = Warehouse(spark, SourceTables(sources.match_feed, spark.table(table),
+                                      sources.population_lines, sources.team_codes))
+    return w.kpi_tournament_summary

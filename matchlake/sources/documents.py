@@ -7,15 +7,16 @@ before they are cast.  Broken JSON stops the job (FAILFAST).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # The part of a tournament document that the bronze layer reads.
-MATCH_DOCUMENT_SCHEMA = (
-    "name STRING, matches ARRAY<STRUCT<round: STRING, date: STRING, time: STRING, "
-    "team1: STRING, team2: STRING, `group`: STRING, ground: STRING, "
-    "score: STRUCT<ft: ARRAY<STRING>>>>"
+MATCHES_SCHEMA = (
+    "ARRAY<STRUCT<round: STRING, date: STRING, time: STRING, team1: STRING, team2: STRING, "
+    "`group`: STRING, ground: STRING, score: STRUCT<ft: ARRAY<STRING>>>>"
 )
+MATCH_DOCUMENT_SCHEMA = f"name STRING, matches {MATCHES_SCHEMA}"
 
 
 def parse_documents(doc: Column, schema: str = MATCH_DOCUMENT_SCHEMA) -> Column:
@@ -32,8 +33,123 @@ def match_elements(documents: DataFrame, doc_col: str = "doc") -> DataFrame:
     """One row per element of each document's matches array, numbered from 1.
 
     Columns: name, match_number and the element struct `m`.  An empty or absent
-    array yields no rows.
+    array yields no rows.  `documents` holds either whole documents in `doc_col`
+    or a landed collection with `name` and `matches` (JSON text) columns.
     """
-    parsed = documents.select(parse_documents(F.col(doc_col)).alias("d"))
+    if doc_col not in documents.columns and "matches" in documents.columns:
+        matches = F.from_json(F.col("matches"), MATCHES_SCHEMA, {"mode": "FAILFAST"})
+        parsed = documents.select(F.struct(F.col("name").alias("name"),
+                                           matches.alias("matches")).alias("d"))
+    else:
+        parsed = documents.select(parse_documents(F.col(doc_col)).alias("d"))
     return parsed.select(F.col("d.name").alias("name"), F.posexplode("d.matches").alias("pos", "m")) \
         .select("name", (F.col("pos") + 1).cast("int").alias("match_number"), "m")
+
+
+# collections: key union, text values and sample-based schema --------------------
+
+_TOP = "map<string,string>"
+
+
+def document_id(doc: Column) -> Column:
+    """The document's _id as text: the hex of {"$oid": ...}, else the value as is."""
+    raw = F.from_json(doc, _TOP)["_id"]
+    return F.coalesce(F.when(raw.startswith("{"), F.from_json(raw, _TOP)["$oid"]), raw)
+
+
+def key_positions(documents: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """(doc_id, pos, key_name): each top-level key of each document with its position."""
+    return documents.select(document_id(F.col(doc_col)).alias("doc_id"),
+                            F.posexplode(F.json_object_keys(F.col(doc_col))).alias("pos", "key_name"))
+
+
+def key_union(documents: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """Every top-level key, ranked by first appearance (documents by _id, keys by position).
+
+    Each scan task folds its documents to one (earliest position) row per key
+    before the shuffle, so only the distinct key names, a handful, are ranked.
+    An empty collection is an error.
+    """
+    firsts = key_positions(documents, doc_col).groupBy("key_name").agg(
+        F.min(F.struct("doc_id", "pos")).alias("first"))
+    ranked = firsts.select(
+        F.row_number().over(Window.orderBy(F.col("first.doc_id"), F.col("first.pos")))
+        .cast("int").alias("ordinal"), "key_name")
+    if ranked.limit(1).count() == 0:
+        raise ValueError("the document collection is empty")
+    return ranked
+
+
+def value_as_text(value: Column) -> Column:
+    """A top-level value as text: ObjectId as hex, {"$date": ...} as 'YYYY-MM-DD HH:MM:SS'.
+
+    Other objects and arrays stay JSON text, numbers keep their digits, strings
+    pass unchanged and JSON null is NULL.
+    """
+    inner = F.from_json(value, _TOP)
+    is_object = value.startswith("{")
+    oid = F.when(is_object, inner["$oid"])
+    date = F.when(is_object, inner["$date"])
+    stamp = F.date_format(F.to_timestamp(date), "yyyy-MM-dd HH:mm:ss")
+    return F.coalesce(oid, F.when(date.isNotNull(), stamp), value)
+
+
+def documents_as_text(documents: DataFrame, columns: list[str], doc_col: str = "doc") -> DataFrame:
+    """One all-text row per document with the given top-level keys as columns."""
+    top = F.from_json(F.col(doc_col), _TOP)
+    return documents.select(*[value_as_text(top[c]).alias(c) for c in columns])
+
+
+# Types the live document table gives to a sample value.
+def _type_name(key: str, spark_type: str) -> str:
+    t = spark_type.lower()
+    if t.startswith("struct<") and "$oid" in t:
+        return "name"
+    if t.startswith("struct<") and "$date" in t:
+        return "text"
+    if t.startswith("struct<") or t.startswith("array<"):
+        return "json"
+    if t in ("bigint", "int", "smallint", "tinyint"):
+        return "int"
+    if t in ("double", "float") or t.startswith("decimal"):
+        return "float8"
+    if t == "boolean":
+        return "boolean"
+    return "text"
+
+
+def sample_document(documents: DataFrame, doc_col: str = "doc") -> str:
+    """The document with the smallest _id (one document reaches the driver)."""
+    row = documents.select(F.min_by(F.col(doc_col), document_id(F.col(doc_col))).alias("d")).first()
+    if row is None or row["d"] is None:
+        raise ValueError("the document collection is empty")
+    return row["d"]
+
+
+def inferred_columns(spark, documents: DataFrame, doc_col: str = "doc") -> list[tuple[str, str]]:
+    """(column, type) from one sample document: _id first, then keys in sample order."""
+    import json
+
+    sample = sample_document(documents, doc_col)
+    keys = spark.range(1).select(F.json_object_keys(F.lit(sample))).first()[0]
+    schema = spark.range(1).select(F.schema_of_json(F.lit(sample))).first()[0]
+    fields = {f.name: f.dataType.simpleString()
+              for f in T.StructType.fromDDL(schema).fields} if schema else {}
+    values = json.loads(sample)
+    out = []
+    for key in sorted(keys, key=lambda k: k != "_id"):
+        spark_type = fields.get(key, "string") if values.get(key) is not None else "string"
+        out.append((key, _type_name(key, spark_type)))
+    return out
+
+
+def external_document_view(spark, documents: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """A typed view of the collection with the sample's schema, nested values as JSON text."""
+    columns = inferred_columns(spark, documents, doc_col)
+    top = F.from_json(F.col(doc_col), _TOP)
+    casts = {"int": "bigint", "float8": "double", "boolean": "boolean"}
+    out = []
+    for name, kind in columns:
+        value = value_as_text(top[name])
+        out.append((value.cast(casts[kind]) if kind in casts else value).alias(name))
+    return documents.select(*out)
