@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 from matchlake.plans import bronze, gold, kpis, quality, reports, silver
+from matchlake.plans.landing_sql import LANDING_SQL
 
 MODEL_SQL: dict[str, str] = {
     "population_csv_load": bronze.POPULATION_CSV_LOAD_SQL,
@@ -41,6 +42,15 @@ MODEL_SQL: dict[str, str] = {
     **reports.REPORT_SQL,
     **quality.QUALITY_SQL,
 }
+MODEL_SQL.update(LANDING_SQL)
+
+# Queries whose statement is another query's, computed over a rewritten raw table.
+REWRITTEN_SQL: dict[str, tuple[str, str, str]] = {
+    # The documents landed twice by appending: every document row is there twice.
+    "repeated_landing_duplicates": (
+        "kpi_tournament_summary", "cup_documents",
+        "(SELECT * FROM cup_documents UNION ALL SELECT * FROM cup_documents)"),
+}
 
 
 def register(name: str, sql: str) -> None:
@@ -54,6 +64,9 @@ def _dependencies(sql: str) -> list[str]:
 
 def statement(name: str) -> str:
     """One statement computing model `name` from the raw tables."""
+    if name in REWRITTEN_SQL:
+        base, table, replacement = REWRITTEN_SQL[name]
+        return re.sub(rf"\bFROM {table}\b", f"FROM {replacement}", statement(base))
     order: list[str] = []
 
     def visit(model: str, path: tuple[str, ...]) -> None:

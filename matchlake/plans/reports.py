@@ -384,3 +384,58 @@ FROM (SELECT team_name, team_code,
 JOIN (SELECT country_code, year, sum(population) AS s, count(population) AS k
       FROM bronze_population GROUP BY country_code, year) p ON p.country_code = c.code""",
 }
+
+
+# feed reconciliation and a generic slice ----------------------------------------
+
+def cross_feed_tournament_counts(w) -> DataFrame:
+    """Rows per tournament label in each raw feed, and how many the bronze filters keep.
+
+    The flat feed is labelled by the first four-digit run of its raw date, the
+    documents by their name; both are single scans with a tiny aggregate.
+    """
+    from matchlake.plans.bronze import flat_feed_filter
+    from matchlake.sources.documents import match_elements
+
+    s = w.settings
+    flat = w.sources.match_feed.select(
+        F.regexp_substr(F.col("match_date"), F.lit(r"\d{4}")).alias("label"),
+        F.coalesce(flat_feed_filter(F.col("match_date"), s.flat_year), F.lit(False)).alias("kept"))
+    docs = match_elements(w.sources.cup_documents).select(
+        F.col("name").alias("label"),
+        F.coalesce(F.col("name") == s.document_tournament, F.lit(False)).alias("kept"))
+    counted = [df.groupBy("label").agg(F.count(F.lit(1)).alias("rows"),
+                                       F.count_if("kept").alias("kept_rows"))
+               .select(F.lit(feed).alias("feed"), "label", "rows", "kept_rows")
+               for feed, df in (("flat", flat), ("document", docs))]
+    return counted[0].unionByName(counted[1])
+
+
+def star_slice_generic(w) -> DataFrame:
+    """An example slice: all measures per tournament and home team code, weekends only."""
+    return slice_star(w, ["tournaments.tournament_name", "teams.team_code"], team_role="home",
+                      filters=[F.col("weekday").isin("Saturday", "Sunday")],
+                      filter_attributes=["dates.weekday"])
+
+
+REPORT_SQL["cross_feed_tournament_counts"] = r"""
+SELECT 'flat' AS feed, regexp_extract(match_date, '\d{4}') AS label, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE contains(match_date, '/2021 ')) AS BIGINT) AS kept_rows
+FROM match_feed GROUP BY 2
+UNION ALL
+SELECT 'document', name, CAST(sum(n) AS BIGINT),
+       CAST(coalesce(sum(n) FILTER (WHERE name = 'Euro 2024'), 0) AS BIGINT)
+FROM (SELECT CAST(doc AS JSON) ->> 'name' AS name,
+             coalesce(json_array_length(CAST(doc AS JSON) -> 'matches'), 0) AS n
+      FROM cup_documents)
+GROUP BY name
+"""
+
+REPORT_SQL["star_slice_generic"] = _measures_sql(
+    "tournament_name, team_code",
+    """(SELECT f.*, t.tournament_name, h.team_code, d.weekday FROM gold_fct_matches f
+  LEFT JOIN (SELECT DISTINCT tournament_id, tournament_name FROM gold_dim_tournaments) t
+    ON t.tournament_id = f.tournament_id
+  LEFT JOIN (SELECT DISTINCT team_id, team_code FROM gold_dim_teams) h ON h.team_id = f.home_team_id
+  LEFT JOIN (SELECT DISTINCT date_id, weekday FROM gold_dim_date) d ON d.date_id = f.date_id)""",
+    where="WHERE weekday IN ('Saturday', 'Sunday')")

@@ -400,3 +400,47 @@ def repeated_landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     w = Warehouse(spark, SourceTables(sources.match_feed, spark.table(table),
                                       sources.population_lines, sources.team_codes))
     return w.kpi_tournament_summary
+
+
+# streaming -------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = f"{_layout(spark).location}/{name}"
+    return f"{base}/table", f"{base}/_checkpoint"
+
+
+def flat_feed_streaming_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The flat feed streamed into a bronze table; the table after all rows arrived."""
+    from matchlake.streaming.feeds import FeedStream, append_to_table, flat_bronze_stream
+    table, checkpoint = _stream_dirs(spark, "flat_bronze")
+    stream = flat_bronze_stream(spark, FeedStream(folder, "match_feed.parquet"))
+    append_to_table(stream, table, checkpoint).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def document_feed_streaming_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents streamed into a bronze table; the table after all rows arrived."""
+    from matchlake.streaming.feeds import FeedStream, append_to_table, document_bronze_stream
+    table, checkpoint = _stream_dirs(spark, "document_bronze")
+    stream = document_bronze_stream(spark, FeedStream(folder, "cup_documents.parquet"))
+    append_to_table(stream, table, checkpoint).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def tournament_summary_streaming(spark: SparkSession, folder: str) -> DataFrame:
+    """The running tournament summary of both feeds once all rows have arrived."""
+    from matchlake.streaming.feeds import (FeedStream, both_feeds_stream,
+                                           tournament_summary_stream, write_summary)
+    table, checkpoint = _stream_dirs(spark, "tournament_summary")
+    stream = tournament_summary_stream(both_feeds_stream(
+        spark, FeedStream(folder, "match_feed.parquet"), FeedStream(folder, "cup_documents.parquet")))
+    write_summary(stream, table, checkpoint).awaitTermination()
+    return spark.read.parquet(table)
+
+
+def cross_feed_tournament_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("cross_feed_tournament_counts")(spark, folder)
+
+
+def star_slice_generic(spark: SparkSession, folder: str) -> DataFrame:
+    return _report("star_slice_generic")(spark, folder)
