@@ -18,11 +18,49 @@ from pyspark.sql import DataFrame, SparkSession
 from matchlake.operators.joins import DEFAULT_BROADCAST_ROWS
 from matchlake.plans import bronze, gold, kpis, silver
 from matchlake.plans.bronze import FeedSettings
+from matchlake.sources.catalog import Layout
 from matchlake.sources.tables import SourceTables
 
+# Each model's published table: (layer, table name).
+PUBLISHED_NAMES = {
+    "team_codes": ("seed", "team_codes"),
+    "bronze_flat_matches": ("bronze", "matches_csv"),
+    "bronze_document_matches": ("bronze", "matches_mongo"),
+    "bronze_all_matches": ("bronze", "all_matches"),
+    "bronze_population": ("bronze", "population"),
+    "silver_tournaments": ("silver", "tournament"),
+    "silver_groups": ("silver", "groups"),
+    "silver_stadiums": ("silver", "stadiums"),
+    "silver_teams": ("silver", "teams"),
+    "silver_team_groups": ("silver", "re_teams_groups"),
+    "silver_matches": ("silver", "matches"),
+    "gold_dim_teams": ("gold", "dim_teams"),
+    "gold_dim_groups": ("gold", "dim_groups"),
+    "gold_dim_stadiums": ("gold", "dim_stadiums"),
+    "gold_dim_tournaments": ("gold", "dim_tournaments"),
+    "gold_dim_date": ("gold", "dim_date"),
+    "gold_fct_matches": ("gold", "fct_matches"),
+    "kpi_team_stats": ("gold", "kpi_team_stats"),
+    "kpi_group_standings": ("gold", "kpi_group_standings"),
+    "kpi_stadium_stats": ("gold", "kpi_stadium_stats"),
+    "kpi_tournament_summary": ("gold", "kpi_tournament_summary"),
+}
+
 __all__ = ["Warehouse", "SourceTables", "FeedSettings", "checkpoint_root"]
 
 
+def spread(df: DataFrame, tasks: int) -> DataFrame:
+    """`df` in at least `tasks` partitions, so a write uses every core.
+
+    On a cluster a large input already has many more splits than cores and this
+    changes nothing; a small input read from one or two files is spread round
+    robin so that the tables derived from it are written in parallel.
+    """
+    if df.rdd.getNumPartitions() >= tasks:
+        return df
+    return df.repartition(tasks)
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the session names for checkpoints, if any."""
     return (spark.sparkContext.getCheckpointDir()
@@ -34,11 +72,15 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, sources: SourceTables, *,
                  settings: FeedSettings = FeedSettings(), work_dir: str | None = None,
-                 materialize: bool = True, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS):
+                 materialize: bool = True, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+                 publish_to: Layout | None = None):
+        """`publish_to` makes the shared tables land directly as published catalog tables."""
         self.spark = spark
         self.sources = sources
         self.settings = settings
         self.max_broadcast_rows = max_broadcast_rows
+        self.publish_to = publish_to
+        self.published: set[str] = set()
         root = work_dir or checkpoint_root(spark)
         self.work_dir = (f"{root.rstrip('/')}/matchlake-{uuid.uuid4().hex}"
                          if (materialize and root) else None)
@@ -48,6 +90,14 @@ class Warehouse:
         return cls(spark, SourceTables.from_folder(spark, folder), **kwargs)
 
     def _materialized(self, name: str, df: DataFrame) -> DataFrame:
+        """Write `df` under the work folder, or as its published table, and read it back."""
+        if self.publish_to is not None:
+            layer, table = PUBLISHED_NAMES[name]
+            self.publish_to.ensure_schema(self.spark, layer)
+            qualified = self.publish_to.table(layer, table)
+            df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
+            self.published.add(qualified)
+            return self.spark.table(qualified)
         if self.work_dir is None:
             return df
         path = f"{self.work_dir}/{name}"
@@ -102,8 +152,11 @@ class Warehouse:
 
     @cached_property
     def silver_matches(self) -> DataFrame:
+        # Lookups can repeat a match (a team in several groups), so the input is
+        # spread over every core before the lookups rather than after them.
+        matches = spread(self.bronze_all_matches, self.spark.sparkContext.defaultParallelism)
         return self._materialized("silver_matches", silver.matches(
-            self.bronze_all_matches, self.silver_tournaments, self.silver_stadiums,
+            matches, self.silver_tournaments, self.silver_stadiums,
             self.silver_teams, self.silver_team_groups,
             max_broadcast_rows=self.max_broadcast_rows))
 
