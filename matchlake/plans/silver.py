@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matchlake.functions.keys import surrogate_key
 from matchlake.functions.lookups import population_country_code, population_share
 from matchlake.functions.numeric import rounded_ratio
-from matchlake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded, lookup
+from matchlake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded, fits_broadcast
 
 
 def tournaments(all_matches: DataFrame) -> DataFrame:
@@ -107,24 +107,31 @@ def matches(all_matches: DataFrame, tournaments_df: DataFrame, stadiums_df: Data
     home team's membership in the match's tournament, so knockout matches get
     one too.  A lookup that matches k rows repeats the match k times.
     """
-    t = tournaments_df.select("tournament_id", F.col("tournament_name").alias("_t_name"),
-                              F.col("year").alias("_t_year"))
-    s = stadiums_df.select("stadium_id", F.col("stadium_name").alias("_s_name"))
-    home = teams_df.select(F.col("team_id").alias("home_team_id"), F.col("team_name").alias("_h_name"))
-    away = teams_df.select(F.col("team_id").alias("away_team_id"), F.col("team_name").alias("_a_name"))
-    bridge = team_groups_df.select(F.col("team_id").alias("_g_team"),
-                                   F.col("tournament_id").alias("_g_tour"), "group_id")
+    def hinted(dim: DataFrame):
+        small = fits_broadcast(dim, max_broadcast_rows)
+        return lambda df: F.broadcast(df) if small else df
+
+    on_tournaments, on_stadiums = hinted(tournaments_df), hinted(stadiums_df)
+    on_teams, on_bridge = hinted(teams_df), hinted(team_groups_df)
+    t = on_tournaments(tournaments_df.select(
+        "tournament_id", F.col("tournament_name").alias("_t_name"), F.col("year").alias("_t_year")))
+    s = on_stadiums(stadiums_df.select("stadium_id", F.col("stadium_name").alias("_s_name")))
+    home = on_teams(teams_df.select(F.col("team_id").alias("home_team_id"),
+                                    F.col("team_name").alias("_h_name")))
+    away = on_teams(teams_df.select(F.col("team_id").alias("away_team_id"),
+                                    F.col("team_name").alias("_a_name")))
+    bridge = on_bridge(team_groups_df.select(F.col("team_id").alias("_g_team"),
+                                             F.col("tournament_id").alias("_g_tour"), "group_id"))
 
     keyed = all_matches.withColumn("match_id", surrogate_key(
         "tournament_year", "match_number", "home_team", "away_team", "match_date"))
-    n = max_broadcast_rows
-    keyed = lookup(keyed, t, (F.col("tournament_name") == F.col("_t_name"))
-                   & (F.col("tournament_year") == F.col("_t_year")), max_rows=n)
-    keyed = lookup(keyed, s, F.col("location") == F.col("_s_name"), max_rows=n)
-    keyed = lookup(keyed, home, F.col("home_team") == F.col("_h_name"), max_rows=n)
-    keyed = lookup(keyed, away, F.col("away_team") == F.col("_a_name"), max_rows=n)
-    keyed = lookup(keyed, bridge, (F.col("home_team_id") == F.col("_g_team"))
-                   & (F.col("tournament_id") == F.col("_g_tour")), max_rows=n)
+    keyed = keyed.join(t, (F.col("tournament_name") == F.col("_t_name"))
+                       & (F.col("tournament_year") == F.col("_t_year")), "left")
+    keyed = keyed.join(s, F.col("location") == F.col("_s_name"), "left")
+    keyed = keyed.join(home, F.col("home_team") == F.col("_h_name"), "left")
+    keyed = keyed.join(away, F.col("away_team") == F.col("_a_name"), "left")
+    keyed = keyed.join(bridge, (F.col("home_team_id") == F.col("_g_team"))
+                       & (F.col("tournament_id") == F.col("_g_tour")), "left")
     return keyed.select(
         "match_id", "match_number", "round_number", "match_date", "stadium_id",
         "home_team_id", "away_team_id", "tournament_id", "group_id", "home_goals",

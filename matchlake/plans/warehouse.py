@@ -111,11 +111,15 @@ class Warehouse:
 
     @cached_property
     def bronze_flat_matches(self) -> DataFrame:
-        return bronze.flat_matches(self.sources.match_feed, self.settings)
+        feed = spread(self.sources.match_feed, self.spark.sparkContext.defaultParallelism)
+        return bronze.flat_matches(feed, self.settings)
 
     @cached_property
     def bronze_document_matches(self) -> DataFrame:
-        return bronze.document_matches(self.sources.cup_documents, self.settings)
+        # Documents are large rows and parsing them is the costly part, so they are
+        # spread over every core before parsing.
+        documents = spread(self.sources.cup_documents, self.spark.sparkContext.defaultParallelism)
+        return bronze.document_matches(documents, self.settings)
 
     @cached_property
     def bronze_all_matches(self) -> DataFrame:
