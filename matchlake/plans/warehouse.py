@@ -14,6 +14,7 @@ import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.operators.joins import DEFAULT_BROADCAST_ROWS
 from matchlake.plans import bronze, gold, kpis, silver
@@ -109,21 +110,36 @@ class Warehouse:
     def team_codes(self) -> DataFrame:
         return self.sources.team_codes.select("team_name", "team_code")
 
-    @cached_property
-    def bronze_flat_matches(self) -> DataFrame:
+    def _conformed_flat(self) -> DataFrame:
         feed = spread(self.sources.match_feed, self.spark.sparkContext.defaultParallelism)
         return bronze.flat_matches(feed, self.settings)
 
-    @cached_property
-    def bronze_document_matches(self) -> DataFrame:
+    def _conformed_documents(self) -> DataFrame:
         # Documents are large rows and parsing them is the costly part, so they are
         # spread over every core before parsing.
         documents = spread(self.sources.cup_documents, self.spark.sparkContext.defaultParallelism)
         return bronze.document_matches(documents, self.settings)
 
+    def _feed_part(self, origin: str) -> DataFrame | None:
+        """One feed's rows of the materialised bronze matches, when origins tell them apart."""
+        s = self.settings
+        if self.work_dir is None and self.publish_to is None or s.flat_origin == s.document_origin:
+            return None
+        return self.bronze_all_matches.where(F.col("data_origin") == origin)
+
+    @cached_property
+    def bronze_flat_matches(self) -> DataFrame:
+        part = self._feed_part(self.settings.flat_origin)
+        return self._conformed_flat() if part is None else part
+
+    @cached_property
+    def bronze_document_matches(self) -> DataFrame:
+        part = self._feed_part(self.settings.document_origin)
+        return self._conformed_documents() if part is None else part
+
     @cached_property
     def bronze_all_matches(self) -> DataFrame:
-        union = bronze.all_matches(self.bronze_flat_matches, self.bronze_document_matches)
+        union = bronze.all_matches(self._conformed_flat(), self._conformed_documents())
         return self._materialized("bronze_all_matches", union)
 
     @cached_property
@@ -190,21 +206,29 @@ class Warehouse:
         return gold.fct_matches(self.silver_matches)
 
     # KPIs -------------------------------------------------------------------
+    # KPI tables are small; they are written once so that reports and checks
+    # read them instead of aggregating the fact again.
     @cached_property
     def kpi_team_stats(self) -> DataFrame:
-        return kpis.team_stats(self.gold_fct_matches, self.gold_dim_teams)
+        return self._materialized("kpi_team_stats",
+                                  kpis.team_stats(self.gold_fct_matches, self.gold_dim_teams))
 
     @cached_property
     def kpi_group_standings(self) -> DataFrame:
-        return kpis.group_standings(self.gold_fct_matches, self.gold_dim_teams, self.gold_dim_groups)
+        standings = kpis.group_standings(self.gold_fct_matches, self.gold_dim_teams,
+                                         self.gold_dim_groups)
+        # Row order is part of the standings, so the sort is applied on every read.
+        return self._materialized("kpi_group_standings", standings).orderBy(*kpis.standings_order())
 
     @cached_property
     def kpi_stadium_stats(self) -> DataFrame:
-        return kpis.stadium_stats(self.gold_fct_matches, self.gold_dim_stadiums)
+        return self._materialized("kpi_stadium_stats",
+                                  kpis.stadium_stats(self.gold_fct_matches, self.gold_dim_stadiums))
 
     @cached_property
     def kpi_tournament_summary(self) -> DataFrame:
-        return kpis.tournament_summary(self.gold_fct_matches)
+        return self._materialized("kpi_tournament_summary",
+                                  kpis.tournament_summary(self.gold_fct_matches))
 
     def gold_tables(self) -> dict[str, DataFrame]:
         """The ten gold tables under their published names."""

@@ -26,8 +26,9 @@ def test_no_python_and_no_cartesian(spark, small_dir, name):
 
 
 def test_team_record_scans_the_fact_once(spark, small_dir):
+    from matchlake.plans import kpis
     w = queries.warehouse_for(spark, small_dir)
-    text = plan(queries.kpi_team_stats(spark, small_dir))
+    text = plan(kpis.team_stats(w.gold_fct_matches, w.gold_dim_teams))
     fact_scans = re.findall(r"FileScan parquet \[home_team_id", text)
     assert len(fact_scans) == 1, text
     assert "partial_count" in text
@@ -45,7 +46,8 @@ def test_keyed_matches_do_not_shuffle_the_matches(spark, small_dir):
 
 
 def test_filters_reach_the_scan(spark, small_dir):
-    df = queries.bronze_flat_matches(spark, small_dir)
+    from matchlake.plans import bronze
+    df = bronze.flat_matches(spark.read.parquet(f"{small_dir}/match_feed.parquet"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(match_date), StringContains(match_date,/2021 )]" in text
 
