@@ -66,10 +66,19 @@ def goals_by_kickoff_hour(w) -> DataFrame:
 
 
 def measures_by_team_role(w) -> DataFrame:
-    """The measures per team name, once through each side of the match."""
-    per_role = [slice_star(w, ["teams.team_name"], team_role=role)
-                .select(F.lit(role).alias("team_role"), "*") for role in ("home", "away")]
-    return per_role[0].unionByName(per_role[1])
+    """The measures per team name, once through each side of the match.
+
+    Each fact row is read once and turned into one row per role, so both roles
+    come from a single scan of the fact and a single aggregate.
+    """
+    fact = w.gold_fct_matches
+    roles = fact.select(
+        F.inline(F.array(F.struct(F.lit("home").alias("team_role"), F.col("home_team_id").alias("role_team_id")),
+                         F.struct(F.lit("away").alias("team_role"), F.col("away_team_id").alias("role_team_id")))),
+        "total_goals", "result")
+    return star_slice(roles, {"teams": Dimension(w.gold_dim_teams, "team_id", "role_team_id")},
+                      ["team_role", "teams.team_name"], MEASURE_NAMES,
+                      max_broadcast_rows=w.max_broadcast_rows)
 
 
 def measures_under_result_filter(w, result: str = "draw") -> DataFrame:
@@ -428,7 +437,7 @@ SELECT 'document', name, CAST(sum(n) AS BIGINT),
 FROM (SELECT CAST(doc AS JSON) ->> 'name' AS name,
              coalesce(json_array_length(CAST(doc AS JSON) -> 'matches'), 0) AS n
       FROM cup_documents)
-GROUP BY name
+GROUP BY name HAVING sum(n) > 0
 """
 
 REPORT_SQL["star_slice_generic"] = _measures_sql(
