@@ -115,3 +115,32 @@ def read_relational(spark: SparkSession, url: str, table: str, properties: dict
                                upperBound=upper, numPartitions=partitions,
                                properties=properties or {})
     return spark.read.jdbc(url, table, properties=properties or {})
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file as all-text columns named by its header row.
+
+    Doubled quotes inside quoted fields are unescaped and empty fields, quoted or
+    not, stay '' rather than NULL, as a plain text copy of the file would have it.
+    """
+    df = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=False)
+    return df.fillna("")
+
+
+def default_table_name(path: str) -> str:
+    """The lower-cased file stem: '/in/Euro_Matches.csv' lands as 'euro_matches'."""
+    import os
+    return os.path.splitext(os.path.basename(path.rstrip("/")))[0].lower()
+
+
+def land_csv(spark: SparkSession, path: str, layout: Layout, table: str | None = None,
+             mode: str = "append") -> str:
+    """Copy a CSV file into the raw layer as an all-text table."""
+    return land_snapshot(spark, read_csv_text(spark, path), layout,
+                         table or default_table_name(path), mode=mode)
+
+
+def register_csv(spark: SparkSession, path: str, layout: Layout, table: str | None = None) -> str:
+    """A live all-text table over a CSV file, read in place at query time."""
+    return register_external(spark, layout, table or default_table_name(path), "csv", path,
+                             {"header": "true", "escape": '"'})

@@ -148,3 +148,21 @@ def test_publish_layers_counts(spark, small_dir):
     w = queries.warehouse_for(spark, small_dir)
     assert counts[("silver", "matches")] == w.silver_matches.count()
     assert counts[("seed", "team_codes")] == w.team_codes.count()
+
+
+def test_csv_load_and_live_csv_table(spark, scratch):
+    # A small CSV made up for the test: a quoted comma, doubled quotes and blanks.
+    from matchlake.sources.landing import land_csv, register_csv
+    folder = tempfile.mkdtemp(dir=scratch)
+    path = os.path.join(folder, "Population_File.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('Country Name,Country Code,Year,Value\n"a, b",AAA,2021,5\n"x ""q""",BBB,2024,\n'
+                'Plain,"",2021,7\n')
+    layout = Layout.fresh(spark)
+    table = land_csv(spark, path, layout)
+    assert table.endswith("raw.population_file")
+    rows = sorted(tuple(r) for r in spark.table(table).collect())
+    assert rows == [("Plain", "", "2021", "7"), ("a, b", "AAA", "2021", "5"), ('x "q"', "BBB", "2024", "")]
+    live = register_csv(spark, path, layout, "population_live")
+    assert spark.table(live).columns == ["Country Name", "Country Code", "Year", "Value"]
+    assert spark.table(live).count() == 3
