@@ -38,12 +38,15 @@ class Layout:
 
     @classmethod
     def fresh(cls, spark: SparkSession, root: str | None = None) -> "Layout":
-        """A layout no other run uses: a new prefix, under `root` if given."""
+        """A layout no other run uses: a new prefix and folder.
+
+        The folder is under `root`, else the session's checkpoint folder, else the
+        catalog's own warehouse folder.
+        """
         from matchlake.plans.warehouse import checkpoint_root
         token = uuid.uuid4().hex[:10]
-        base = root or checkpoint_root(spark)
-        location = f"{base.rstrip('/')}/catalog-{token}" if base else None
-        return cls(prefix=f"w{token}_", location=location)
+        base = root or checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
+        return cls(prefix=f"w{token}_", location=f"{base.rstrip('/')}/catalog-{token}")
 
 
 def table_exists(spark: SparkSession, qualified: str) -> bool:
