@@ -90,7 +90,9 @@ def value_as_text(value: Column) -> Column:
     is_object = value.startswith("{")
     oid = F.when(is_object, inner["$oid"])
     date = F.when(is_object, inner["$date"])
-    stamp = F.date_format(F.to_timestamp(date), "yyyy-MM-dd HH:mm:ss")
+    # The instant is shown as its UTC wall clock, whatever the session's time zone.
+    utc = F.to_utc_timestamp(F.to_timestamp(date), F.current_timezone())
+    stamp = F.date_format(utc, "yyyy-MM-dd HH:mm:ss")
     return F.coalesce(oid, F.when(date.isNotNull(), stamp), value)
 
 

@@ -108,3 +108,25 @@ def test_exact_rounding(spark, n, d, scale, mult, expected):
     df = spark.createDataFrame([(n, d)], "n long, d long")
     got = df.select(rounded_ratio(F.col("n"), F.col("d"), scale, mult).alias("r")).first().r
     assert got == expected
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from matchlake.plans.warehouse import Warehouse
+
+    def snapshot():
+        w = Warehouse.from_folder(spark, small_dir, materialize=False)
+        ids = tuple(w.bronze_all_matches.agg(
+            F.count(F.lit(1)), F.min("match_date"), F.max("match_date"),
+            F.sum(F.xxhash64(F.col("match_date").cast("string"), "match_number"))).first())
+        dates = sorted(tuple(r) for r in w.gold_dim_date.collect() if r.date_id is not None)
+        keys = sorted(r.match_id for r in w.silver_matches.select("match_id").distinct().collect())
+        return ids, dates, keys
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = snapshot()
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
