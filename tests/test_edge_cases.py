@@ -117,7 +117,8 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
         w = Warehouse.from_folder(spark, small_dir, materialize=False)
         ids = tuple(w.bronze_all_matches.agg(
             F.count(F.lit(1)), F.min("match_date"), F.max("match_date"),
-            F.sum(F.xxhash64(F.col("match_date").cast("string"), "match_number"))).first())
+            F.sum(F.pmod(F.xxhash64(F.col("match_date").cast("string"), "match_number"),
+                         F.lit(1000000007)))).first())
         dates = sorted(tuple(r) for r in w.gold_dim_date.collect() if r.date_id is not None)
         keys = sorted(r.match_id for r in w.silver_matches.select("match_id").distinct().collect())
         return ids, dates, keys
