@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from matchlake.plans import bronze, gold, kpis, quality, reports, silver
+from matchlake.plans import bronze, gold, kpis, quality, reconciliation, reports, silver
 from matchlake.plans.landing_sql import LANDING_SQL
 
 MODEL_SQL: dict[str, str] = {
@@ -41,6 +41,7 @@ MODEL_SQL: dict[str, str] = {
     "kpi_tournament_summary": kpis.KPI_TOURNAMENT_SUMMARY_SQL,
     **reports.REPORT_SQL,
     **quality.QUALITY_SQL,
+    **reconciliation.RECONCILIATION_SQL,
 }
 MODEL_SQL.update(LANDING_SQL)
 

@@ -444,3 +444,17 @@ def cross_feed_tournament_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_slice_generic(spark: SparkSession, folder: str) -> DataFrame:
     return _report("star_slice_generic")(spark, folder)
+
+
+# spelling reconciliation -----------------------------------------------------------
+
+def stadium_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stadium spellings that differ only in Unicode form, case or surrounding spaces."""
+    from matchlake.plans.reconciliation import stadium_name_variants as variants
+    return variants(warehouse_for(spark, folder))
+
+
+def team_alias_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Unseeded team names that match a seeded name after trimming and case folding."""
+    from matchlake.plans.reconciliation import team_alias_candidates as candidates
+    return candidates(warehouse_for(spark, folder))
