@@ -155,3 +155,9 @@ def external_document_view(spark, documents: DataFrame, doc_col: str = "doc") ->
         value = value_as_text(top[name])
         out.append((value.cast(casts[kind]) if kind in casts else value).alias(name))
     return documents.select(*out)
+
+
+def read_json_lines(spark, path: str, doc_col: str = "doc") -> DataFrame:
+    """A JSON-lines export of a collection: one document's text per line, blank lines skipped."""
+    lines = spark.read.text(path).withColumnRenamed("value", doc_col)
+    return lines.where(F.trim(F.col(doc_col)) != "")

@@ -166,3 +166,21 @@ def test_csv_load_and_live_csv_table(spark, scratch):
     live = register_csv(spark, path, layout, "population_live")
     assert spark.table(live).columns == ["Country Name", "Country Code", "Year", "Value"]
     assert spark.table(live).count() == 3
+
+
+def test_json_lines_round_trip(spark, small_dir, scratch):
+    from matchlake.plans import bronze
+    from matchlake.sources.documents import read_json_lines
+    folder = tempfile.mkdtemp(dir=scratch)
+    path = os.path.join(folder, "eurocup.jsonl")
+    original = spark.read.parquet(f"{small_dir}/cup_documents.parquet")
+    with open(path, "w", encoding="utf-8") as f:
+        for row in original.collect():
+            f.write(row.doc + "\n\n")
+    exported = read_json_lines(spark, path)
+    assert sorted(r.doc for r in exported.collect()) == sorted(r.doc for r in original.collect())
+    a = bronze.document_matches(exported)
+    b = bronze.document_matches(original)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    landed = spark.table(land_documents(spark, exported, Layout.fresh(spark)))
+    assert landed.count() == original.count()
