@@ -58,91 +58,111 @@ def population_csv_load(spark: SparkSession, folder: str) -> DataFrame:
 # silver --------------------------------------------------------------------
 
 def silver_tournaments(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct tournaments with hashed ids."""
     return warehouse_for(spark, folder).silver_tournaments
 
 
 def silver_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct group labels, shared by all tournaments, with hashed ids."""
     return warehouse_for(spark, folder).silver_groups
 
 
 def silver_stadiums(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stadium names, compared byte for byte, with hashed ids."""
     return warehouse_for(spark, folder).silver_stadiums
 
 
 def silver_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams with their seed code and apportioned mean population."""
     return warehouse_for(spark, folder).silver_teams
 
 
 def silver_team_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Team, group and tournament membership from group-stage matches."""
     return warehouse_for(spark, folder).silver_team_groups
 
 
 def silver_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Keyed matches with dimension ids from lookups; group from the home team."""
     return warehouse_for(spark, folder).silver_matches
 
 
 # gold ----------------------------------------------------------------------
 
 def gold_dim_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """The team dimension."""
     return warehouse_for(spark, folder).gold_dim_teams
 
 
 def gold_dim_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group dimension."""
     return warehouse_for(spark, folder).gold_dim_groups
 
 
 def gold_dim_stadiums(spark: SparkSession, folder: str) -> DataFrame:
+    """The stadium dimension."""
     return warehouse_for(spark, folder).gold_dim_stadiums
 
 
 def gold_dim_tournaments(spark: SparkSession, folder: str) -> DataFrame:
+    """The tournament dimension."""
     return warehouse_for(spark, folder).gold_dim_tournaments
 
 
 def gold_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates on which matches were played, with their parts and weekday."""
     return warehouse_for(spark, folder).gold_dim_date
 
 
 def gold_fct_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The match fact: ids, date, hour, goals, total goals and result."""
     return warehouse_for(spark, folder).gold_fct_matches
 
 
 # KPIs ----------------------------------------------------------------------
 
 def kpi_team_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's record over all tournaments and rounds."""
     return warehouse_for(spark, folder).kpi_team_stats
 
 
 def kpi_group_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per group and team, sorted as a standings table."""
     return warehouse_for(spark, folder).kpi_group_standings
 
 
 def kpi_stadium_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches, goals, mean goals and outcomes per stadium."""
     return warehouse_for(spark, folder).kpi_stadium_stats
 
 
 def kpi_tournament_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches, goals, outcomes and percentages per tournament."""
     return warehouse_for(spark, folder).kpi_tournament_summary
 
 
 def team_record_by_tournament(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's record per tournament."""
     w = warehouse_for(spark, folder)
     return kpis.team_record_by_tournament(w.gold_fct_matches, w.gold_dim_teams,
                                           w.gold_dim_tournaments)
 
 
 def kpi_group_standings_by_tournament(spark: SparkSession, folder: str) -> DataFrame:
+    """Standings with each tournament's groups kept apart."""
     w = warehouse_for(spark, folder)
     return kpis.group_standings_by_tournament(w.gold_fct_matches, w.gold_dim_teams,
                                               w.gold_dim_groups, w.gold_dim_tournaments)
 
 
 def kpi_group_standings_group_stage_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Standings from group-stage matches in their own group."""
     w = warehouse_for(spark, folder)
     return kpis.group_standings_group_stage_only(w.bronze_all_matches, w.gold_dim_teams)
 
 
 def stadium_stats_by_tournament(spark: SparkSession, folder: str) -> DataFrame:
+    """Stadium statistics per tournament."""
     w = warehouse_for(spark, folder)
     return kpis.stadium_stats_by_tournament(w.gold_fct_matches, w.gold_dim_stadiums,
                                             w.gold_dim_tournaments)
@@ -164,116 +184,143 @@ def star_measures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measures_by_tournament(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine measures per tournament."""
     return _report("measures_by_tournament")(spark, folder)
 
 
 def measures_by_team_role(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine measures per team, through the home and the away side."""
     return _report("measures_by_team_role")(spark, folder)
 
 
 def measures_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine measures per weekday of play."""
     return _report("measures_by_weekday")(spark, folder)
 
 
 def measures_by_round(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine measures per round label."""
     return _report("measures_by_round")(spark, folder)
 
 
 def goals_by_kickoff_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """The nine measures per kick-off hour."""
     return _report("goals_by_kickoff_hour")(spark, folder)
 
 
 def measures_under_result_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures per tournament under a draw filter the outcome counts ignore."""
     return _report("measures_under_result_filter")(spark, folder)
 
 
 def cross_filter_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams reached through the away side by document-feed facts."""
     return _report("cross_filter_teams")(spark, folder)
 
 
 def cross_filter_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates of play with at least one home win."""
     return _report("cross_filter_dates")(spark, folder)
 
 
 def default_sums_by_tournament(spark: SparkSession, folder: str) -> DataFrame:
+    """Sums of the fact's numeric columns per tournament."""
     return _report("default_sums_by_tournament")(spark, folder)
 
 
 def kpi_default_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """Sums of every team-statistics column."""
     return _report("kpi_default_sums")(spark, folder)
 
 
 def report_goals_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Total goals per group, largest first."""
     return _report("goals_by_group")(spark, folder)
 
 
 def report_goals_by_visiting_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Home and away goals per visiting team, by home goals."""
     return _report("goals_by_visiting_team")(spark, folder)
 
 
 def report_goals_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Total goals per weekday, largest first."""
     return _report("goals_by_weekday")(spark, folder)
 
 
 def report_match_days_by_result(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct dates of play per result and tournament."""
     return _report("match_days_by_result")(spark, folder)
 
 
 def approx_match_days_by_result(spark: SparkSession, folder: str) -> DataFrame:
+    """The same date counts from a mergeable sketch."""
     return _report("approx_match_days_by_result")(spark, folder)
 
 
 def report_origin_selector(spark: SparkSession, folder: str) -> DataFrame:
+    """Data origins with the audit page's saved selection."""
     return _report("origin_selector")(spark, folder)
 
 
 def report_origin_audit_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals per visiting team for the selected origin."""
     return _report("origin_audit_by_team")(spark, folder)
 
 
 def report_origin_audit_by_stadium(spark: SparkSession, folder: str) -> DataFrame:
+    """Goals per stadium for the selected origin."""
     return _report("origin_audit_by_stadium")(spark, folder)
 
 
 def kpi_invariants(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the team statistics balance."""
     return _report("kpi_invariants")(spark, folder)
 
 
 def duplicate_match_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Match ids that occur more than once in the fact."""
     return _report("duplicate_match_ids")(spark, folder)
 
 
 def unseeded_teams(spark: SparkSession, folder: str) -> DataFrame:
+    """Teams without a seed code and how often they appear."""
     return _report("unseeded_teams")(spark, folder)
 
 
 def population_by_team(spark: SparkSession, folder: str) -> DataFrame:
+    """Apportioned population per coded team and tournament year."""
     return _report("population_by_team")(spark, folder)
 
 
 # data checks -------------------------------------------------------------------
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared not-null checks."""
     from matchlake.plans.quality import run_declared
     return run_declared(warehouse_for(spark, folder), ("not_null",))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared uniqueness checks."""
     from matchlake.plans.quality import run_declared
     return run_declared(warehouse_for(spark, folder), ("unique",))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared accepted-values checks."""
     from matchlake.plans.quality import run_declared
     return run_declared(warehouse_for(spark, folder), ("accepted_values",))
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The declared foreign-key checks."""
     from matchlake.plans.quality import run_declared
     return run_declared(warehouse_for(spark, folder), ("relationships",))
 
 
 def data_check_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All declared checks as warnings."""
     from matchlake.plans.quality import data_check_report as report
     return report(warehouse_for(spark, folder))
 
@@ -439,10 +486,12 @@ def tournament_summary_streaming(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cross_feed_tournament_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per tournament label in each raw feed, and rows kept."""
     return _report("cross_feed_tournament_counts")(spark, folder)
 
 
 def star_slice_generic(spark: SparkSession, folder: str) -> DataFrame:
+    """All measures per tournament and home-team code over weekend matches."""
     return _report("star_slice_generic")(spark, folder)
 
 

@@ -146,14 +146,18 @@ def inferred_columns(spark, documents: DataFrame, doc_col: str = "doc") -> list[
 
 
 def external_document_view(spark, documents: DataFrame, doc_col: str = "doc") -> DataFrame:
-    """A typed view of the collection with the sample's schema, nested values as JSON text."""
+    """A typed view of the collection with the sample's schema, nested values as JSON text.
+
+    A value that does not fit the sample's type in another document reads as NULL
+    rather than failing the whole read.
+    """
     columns = inferred_columns(spark, documents, doc_col)
     top = F.from_json(F.col(doc_col), _TOP)
     casts = {"int": "bigint", "float8": "double", "boolean": "boolean"}
     out = []
     for name, kind in columns:
         value = value_as_text(top[name])
-        out.append((value.cast(casts[kind]) if kind in casts else value).alias(name))
+        out.append((value.try_cast(casts[kind]) if kind in casts else value).alias(name))
     return documents.select(*out)
 
 
