@@ -90,20 +90,27 @@ class Warehouse:
     def from_folder(cls, spark: SparkSession, folder: str, **kwargs) -> "Warehouse":
         return cls(spark, SourceTables.from_folder(spark, folder), **kwargs)
 
-    def _materialized(self, name: str, df: DataFrame) -> DataFrame:
-        """Write `df` under the work folder, or as its published table, and read it back."""
+    def _materialized(self, name: str, df: DataFrame,
+                      partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write `df` under the work folder, or as its published table, and read it back.
+
+        With `partition_by`, the table is partitioned on those columns so that
+        filters on them prune whole folders; columns keep their order on read.
+        """
+        columns = df.columns
         if self.publish_to is not None:
             layer, table = PUBLISHED_NAMES[name]
             self.publish_to.ensure_schema(self.spark, layer)
             qualified = self.publish_to.table(layer, table)
-            df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
+            df.write.mode("overwrite").format("parquet").partitionBy(*partition_by) \
+                .saveAsTable(qualified)
             self.published.add(qualified)
-            return self.spark.table(qualified)
+            return self.spark.table(qualified).select(*columns)
         if self.work_dir is None:
             return df
         path = f"{self.work_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        return self.spark.read.parquet(path).select(*columns)
 
     # bronze -----------------------------------------------------------------
     @cached_property
@@ -140,7 +147,7 @@ class Warehouse:
     @cached_property
     def bronze_all_matches(self) -> DataFrame:
         union = bronze.all_matches(self._conformed_flat(), self._conformed_documents())
-        return self._materialized("bronze_all_matches", union)
+        return self._materialized("bronze_all_matches", union, partition_by=("data_origin",))
 
     @cached_property
     def bronze_population(self) -> DataFrame:
@@ -178,7 +185,7 @@ class Warehouse:
         return self._materialized("silver_matches", silver.matches(
             matches, self.silver_tournaments, self.silver_stadiums,
             self.silver_teams, self.silver_team_groups,
-            max_broadcast_rows=self.max_broadcast_rows))
+            max_broadcast_rows=self.max_broadcast_rows), partition_by=("data_origin",))
 
     # gold -------------------------------------------------------------------
     @cached_property
