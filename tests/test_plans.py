@@ -110,3 +110,10 @@ def test_feed_counts_reconcile(spark, small_dir):
     docs = sum(r.kept_rows for r in rows if r.feed == "document")
     assert flat == queries.bronze_flat_matches(spark, small_dir).count()
     assert docs == queries.bronze_document_matches(spark, small_dir).count()
+
+
+def test_origin_filters_prune_partitions(spark, small_dir):
+    for df in (queries.report_origin_audit_by_stadium(spark, small_dir),
+               queries.bronze_flat_matches(spark, small_dir)):
+        text = plan(df)
+        assert re.search(r"PartitionFilters: \[[^\]]*data_origin", text), text
