@@ -15,12 +15,12 @@ from matchlake.plans import kpis
 from matchlake.plans.warehouse import Warehouse
 
 _LOCK = threading.Lock()
-_WAREHOUSES: dict[tuple[int, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple[int, str, str], Warehouse] = {}
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
     """The shared Warehouse of this session over the tables in `folder`."""
-    key = (id(spark._jsparkSession), folder.rstrip("/"))
+    key = (id(spark), spark.sparkContext.applicationId, folder.rstrip("/"))
     with _LOCK:
         if key not in _WAREHOUSES:
             _WAREHOUSES[key] = Warehouse.from_folder(spark, folder)
