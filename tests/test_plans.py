@@ -117,3 +117,15 @@ def test_origin_filters_prune_partitions(spark, small_dir):
                queries.bronze_flat_matches(spark, small_dir)):
         text = plan(df)
         assert re.search(r"PartitionFilters: \[[^\]]*data_origin", text), text
+
+
+def test_lookups_past_the_broadcast_bound_give_the_same_rows(spark, small_dir):
+    """With no dimension allowed as a broadcast, the planner's own joins give the same rows."""
+    from matchlake.plans import reports
+    from matchlake.plans.warehouse import Warehouse
+    shuffled = Warehouse.from_folder(spark, small_dir, max_broadcast_rows=0)
+    broadcast = queries.warehouse_for(spark, small_dir)
+    for a, b in ((shuffled.silver_matches, broadcast.silver_matches),
+                 (shuffled.kpi_team_stats, broadcast.kpi_team_stats),
+                 (reports.measures_by_team_role(shuffled), reports.measures_by_team_role(broadcast))):
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
