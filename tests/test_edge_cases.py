@@ -131,3 +131,22 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
         assert snapshot() == utc
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_exact_rounding_against_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP, localcontext
+
+    rng = random.Random(7)
+    pairs = [(rng.randint(-10 ** rng.randint(1, 15), 10 ** rng.randint(1, 15)),
+              rng.randint(1, 10 ** rng.randint(1, 12))) for _ in range(2000)]
+    pairs += [(23, 80), (1, 201), (5, 2), (-5, 2), (0, 7), (7, 14), (-7, 14)]
+    df = spark.createDataFrame(pairs, "n long, d long")
+    got = df.select("n", "d", rounded_ratio(F.col("n"), F.col("d"), 2).alias("r2"),
+                    rounded_ratio(F.col("n"), F.col("d"), 1, multiplier=100).alias("pct")).collect()
+    with localcontext() as ctx:
+        ctx.prec = 80
+        for r in got:
+            exact = Decimal(r.n) / Decimal(r.d)
+            assert r.r2 == exact.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP), (r.n, r.d)
+            assert r.pct == (exact * 100).quantize(Decimal("0.1"), rounding=ROUND_HALF_UP), (r.n, r.d)
