@@ -124,15 +124,16 @@ def document_statistics(docs: DataFrame, id_column: str = "doc_id",
 def train(statistics: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> BoostedTrees:
     """Trees that tell documents labelled quality 1 from those labelled 0.
 
-    `labels` has doc_id and quality.  The trees are fitted on at most `max_rows` labelled
+    `labels` has doc_id and quality.  The trees are fitted on about `max_rows` labelled at most
     documents, chosen by a hash of their id, so the rows brought to one place are bounded.
     Documents that already fail the fixed limits and null labels are left out.  Without labels
     of both kinds, the model keeps (or rejects) everything, as the labels it saw.
     """
     known = labels.where("quality IS NOT NULL").select("doc_id", F.col("quality").alias("good")) \
         .dropDuplicates(["doc_id"])
-    sample = (statistics.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), *COUNTS)
-              .limit(max_rows).toPandas())
+    share = min(1.0, max_rows / max(known.count(), 1))
+    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    sample = statistics.join(picked, "doc_id").toPandas().sort_values(["doc_id", *COUNTS])
     counts = {c: sample[c].to_numpy() for c in COUNTS}
     use = ~fails_limits(counts) if len(sample) else np.zeros(0, bool)
     return fit(features(counts)[use], sample["good"].to_numpy(float)[use],
