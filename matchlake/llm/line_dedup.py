@@ -5,9 +5,10 @@ similarity of t or more must share a word among the first few of each (the prefi
 and agree early enough in the order; a parity sketch bounds how many words they can differ in.  What
 passes these filters is compared word for word.  Equal sets are one entry from the start.
 
-A line only needs one earlier match to go.  So each line is first compared with the earliest line of each
-of its prefix words, which settles whole families of variants in one step; only lines without such
-a match meet all others.
+A line only needs one earlier match to go.  So the lines that share a prefix word are walked through in
+order, each looking back until it meets one that passes the filters: a family of a thousand variants
+gives a thousand pairs, not a million.  Lines that look back further than the walk does, or whose
+pairs turn out too different, meet all earlier lines in a join.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from matchlake.sources.workspace import work_folder, written
 
 FREQUENCY_BUCKETS = 1 << 18
 FILTER_BUCKETS = 1 << 22
+LOOK_BACK = 4096        # how far the walk goes before it leaves a line to the join
 
 
 def word_frequencies(docs: DataFrame) -> np.ndarray:
@@ -103,7 +105,7 @@ def _described(docs: DataFrame, frequency: np.ndarray, threshold: float) -> Data
             inside = np.repeat(starts, lengths) + np.arange(lengths.sum()) \
                 - np.repeat(np.cumsum(lengths) - lengths, lengths)
             prefix = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)),
-                                              pa.array(words[inside].view(np.int64)))
+                                              pa.array((words[inside] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
             yield pa.record_batch([
                 batch.column("doc_id").take(pa.array(sets["row"])), pa.array(_place(batch, sets)),
                 _key_array(set_keys(sets)), pa.array(sizes), *(pa.array(s.view(np.int64)) for s in sketches), prefix],
@@ -111,20 +113,73 @@ def _described(docs: DataFrame, frequency: np.ndarray, threshold: float) -> Data
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.mapInArrow(run, f"doc_id {kind}, place long, set_key binary, size long, sketch_a long, "
-                                "sketch_b long, prefix array<long>")
+                                "sketch_b long, prefix array<int>")
+
+
+def _walked(entries: DataFrame, threshold: float) -> DataFrame:
+    """For each line and prefix word, the nearest earlier line that passes the filters.
+
+    `entries` has word, number, size, position and the sketches.  Returns later and earlier (numbers);
+    earlier is null where the walk ended before the word's first line.
+    """
+    fields = ["word", "number", "size", "position", "sketch_a", "sketch_b"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting, known = [], 0, 0
+
+        def walk() -> tuple[pa.RecordBatch, list[np.ndarray]]:
+            rows = [np.concatenate(columns) for columns in zip(*held)]
+            word, number, size, position, a, b = rows
+            first = np.maximum.accumulate(np.where(np.diff(word, prepend=word[0] - 1) != 0, np.arange(len(word)), 0))
+            later, earlier, looking = [], [], np.arange(known, len(word))
+            for back in range(1, LOOK_BACK + 1):
+                looking = looking[looking - back >= first[looking]]
+                if not len(looking):
+                    break
+                other = looking - back
+                total = size[looking] + size[other]
+                needed = np.ceil(total * threshold / (1 + threshold) - 1e-9)
+                reach = np.minimum(size[looking] - position[looking], size[other] - position[other]) \
+                    + np.minimum(position[looking], position[other])
+                differing = np.bitwise_count((a[looking] ^ a[other]).view(np.uint64)).astype(np.int64) \
+                    + np.bitwise_count((b[looking] ^ b[other]).view(np.uint64))
+                passes = (np.minimum(size[looking], size[other]) >= threshold * np.maximum(
+                    size[looking], size[other]) - 1e-9) & (reach >= needed) & (differing <= total - 2 * needed)
+                later.append(number[looking[passes]])
+                earlier.append(number[other[passes]])
+                looking = looking[~passes]
+            # Carried rows cut off at the start of the buffer may hide earlier lines too.
+            beyond = number[looking] if len(looking) else np.zeros(0, np.int64)
+            pairs = pa.array(np.concatenate([*earlier, np.zeros(len(beyond), np.int64)]),
+                             mask=np.append(np.zeros(sum(map(len, earlier)), bool), np.ones(len(beyond), bool)))
+            tail = np.arange(max(first[-1], len(word) - LOOK_BACK), len(word))
+            return pa.record_batch([pa.array(np.concatenate([*later, beyond])), pairs], ["later", "earlier"]), \
+                [column[tail] for column in rows]
+
+        for batch in batches:
+            held.append([batch.column(f).to_numpy(zero_copy_only=False) for f in fields])
+            waiting += batch.num_rows
+            if waiting >= 1 << 19:
+                found, tail = walk()
+                held, waiting, known = [tail], 0, len(tail[0])
+                yield found
+        if waiting:
+            yield walk()[0]
+
+    return entries.select(*fields).repartition("word").sortWithinPartitions("word", "number").mapInArrow(
+        run, "later long, earlier long")
 
 
 def _may_match(threshold: float) -> Column:
-    """The filters for a line and an earlier one that share a prefix word."""
+    """The same filters for a line and an earlier one, as a join condition."""
     a, b = (lambda c: F.col(f"earlier.{c}")), (lambda c: F.col(f"later.{c}"))
-    total, ratio = a("size") + b("size"), threshold / (1 + threshold)
-    needed = F.ceil(total * ratio - 1e-9)
-    reachable = F.least(a("size") - a("position"), b("size") - b("position"))
+    total = a("size") + b("size")
+    needed = F.ceil(total * (threshold / (1 + threshold)) - 1e-9)
+    reachable = F.least(a("size") - a("position"), b("size") - b("position")) + F.least(a("position"), b("position"))
     differing = F.bit_count(a("sketch_a").bitwiseXOR(b("sketch_a"))) + F.bit_count(
         a("sketch_b").bitwiseXOR(b("sketch_b")))
-    return (a("first") < b("first")) & (a("size") >= threshold * b("size") - 1e-9) & \
-        (b("size") >= threshold * a("size") - 1e-9) & \
-        (reachable + F.least(a("position"), b("position")) >= needed) & (differing <= total - 2 * needed)
+    return (a("number") < b("number")) & (F.least(a("size"), b("size")) >= threshold * F.greatest(
+        a("size"), b("size")) - 1e-9) & (reachable >= needed) & (differing <= total - 2 * needed)
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, frequency: np.ndarray, threshold: float) -> DataFrame:
@@ -168,26 +223,31 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     folder = work_folder(docs.sparkSession, "lines")
     frequency = word_frequencies(docs)
     lines = written(_described(docs, frequency, threshold), f"{folder}/lines")
+    # Numbered in the order of their first occurrence.
     sets = written(lines.groupBy("set_key").agg(
         F.min(F.struct("doc_id", "place")).alias("first"), *(F.first(c).alias(c) for c in (
-            "size", "sketch_a", "sketch_b", "prefix"))), f"{folder}/sets")
-    entries = sets.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
-    fields = [c for c in entries.columns if c != "word"]
-    earliest = entries.groupBy("word").agg(F.min(F.struct("first", *[c for c in fields if c != "first"])).alias("e")) \
-        .select("word", "e.*")
-    pair = [F.col("earlier.set_key").alias("earlier"), F.col("later.set_key").alias("later")]
-
-    def compared(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        return later.alias("later").join(earlier.alias("earlier"), (F.col("later.word") == F.col("earlier.word"))
-                                         & _may_match(threshold)).select(*pair).distinct()
-
-    leading = written(compared(entries, earliest), f"{folder}/leading")
-    matched = written(_confirmed(leading, docs, frequency, threshold), f"{folder}/matched-1")
-    open_entries = entries.join(matched, "set_key", "left_anti")
-    remaining = written(compared(open_entries, entries), f"{folder}/remaining") \
-        .join(leading, ["earlier", "later"], "left_anti")
-    if not remaining.isEmpty():
-        matched = matched.unionByName(_confirmed(remaining, docs, frequency, threshold))
+            "size", "sketch_a", "sketch_b", "prefix"))).orderBy("first")
+        .withColumn("number", F.monotonically_increasing_id()), f"{folder}/sets")
+    entries = sets.select("number", "size", "sketch_a", "sketch_b", F.posexplode("prefix").alias("position", "word"))
+    keys = sets.select("number", "set_key")
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        named = pairs.join(keys.toDF("later_number", "later"), "later_number") \
+            .join(keys.toDF("earlier_number", "earlier"), "earlier_number").select("earlier", "later")
+        return written(_confirmed(written(named, f"{folder}/{name}-pairs"), docs, frequency, threshold),
+                       f"{folder}/{name}")
+
+    walked = written(_walked(entries, threshold).distinct(), f"{folder}/walked") \
+        .toDF("later_number", "earlier_number")
+    matched = confirmed(walked.where("earlier_number IS NOT NULL"), "near")
+    unsettled = written(walked.select(F.col("later_number").alias("number")).distinct().join(keys, "number")
+                        .join(matched, "set_key", "left_anti").select("number"), f"{folder}/unsettled")
+    if not unsettled.isEmpty():
+        later = entries.join(unsettled, "number", "left_semi").alias("later")
+        pairs = later.join(entries.alias("earlier"), (F.col("later.word") == F.col("earlier.word"))
+                           & _may_match(threshold)).select(
+            F.col("later.number").alias("later_number"), F.col("earlier.number").alias("earlier_number")).distinct()
+        matched = matched.unionByName(confirmed(pairs, "far"))
     verdict = sets.select("set_key", "first").join(matched.withColumn("matched", F.lit(True)), "set_key", "left")
     repeats = lines.select("set_key", "doc_id", "place").join(verdict, "set_key").where(
         F.col("matched").isNotNull() | (F.struct("doc_id", "place") != F.col("first")))
