@@ -18,6 +18,7 @@ def definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> st
     """A tokenizer's JSON definition, read where the job starts and sent to its tasks."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
+MARKS, LAST_LETTER = ",.", "\u0530"      # letters up to Cyrillic are the same in every Unicode version
 
 
 class TextEncoder:
@@ -37,6 +38,15 @@ class TextEncoder:
         return [np.array(e.ids, "<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, new: set[str]) -> None:
+        """Remember words; a full stop or comma after a letter is a token of its own."""
+        marked = {word for word in new if word[-1] in MARKS and "A" <= word[-2:-1] < LAST_LETTER
+                  and word[-2].isalpha()}
+        words = list((new - marked) | ({word[:-1] for word in marked} - self.known.keys()))
+        self.known.update(zip(words, self._ids([" " + word for word in words])))
+        marks = dict(zip(MARKS, self._ids(list(MARKS))))
+        self.known.update((word, self.known[word[:-1]] + marks[word[-1]]) for word in marked)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         cut = [text.split(" ") for text in texts]
@@ -50,8 +60,7 @@ class TextEncoder:
         if len(self.known) + len(new) > self.most_words:
             self.known.clear()
             new = set().union(*(parts[1:] for parts in cut))
-        words = list(new)
-        self.known.update(zip(words, self._ids([" " + word for word in words])))
+        self._learn(new)
         first = self._ids([parts[0] for parts in cut])
         find = self.known.__getitem__
         return [start + b"".join(map(find, parts[1:])) for start, parts in zip(first, cut)]
