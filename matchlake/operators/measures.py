@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +82,15 @@ def _split(ref: str) -> tuple[str | None, str]:
     return tuple(ref.split(".", 1)) if "." in ref else (None, ref)
 
 
+def _resolves(df: DataFrame, condition: Column) -> bool:
+    """Whether a condition needs no other columns than those of `df`; nothing is run."""
+    try:
+        df.where(condition).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def star_slice(fact: DataFrame, dimensions: dict[str, Dimension], by: list[str],
                measures=MEASURE_NAMES, filters: list[Column] | None = None,
                filter_attributes: list[str] = (), result_filter: Column | None = None,
@@ -90,7 +100,9 @@ def star_slice(fact: DataFrame, dimensions: dict[str, Dimension], by: list[str],
 
     `by` and `filter_attributes` name fact columns or '<dimension>.<attribute>';
     the grouping column is the attribute's own name, and `filters` are conditions
-    over fact columns and those attributes.  `result_filter` is a condition on the
+    over fact columns and those attributes.  A condition on one dimension picks its rows before
+    the join, so a fact row counts once however many of them it reaches; one that reaches none
+    is left out.  `result_filter` is a condition on the
     fact's result that narrows matches and goals but not the outcome counts.
     With `drop_empty`, groups whose measures are all NULL are left out.
     """
@@ -100,14 +112,24 @@ def star_slice(fact: DataFrame, dimensions: dict[str, Dimension], by: list[str],
         if dim is not None and attr not in needed.setdefault(dim, []):
             needed[dim].append(attr)
     out_cols = [_split(ref)[1] for ref in by]
-    joined = fact
+    joined, left = fact, list(filters or [])
+    own: dict[str, list[Column]] = {}
+    for dim_name, attrs in needed.items():
+        own[dim_name] = [c for c in left if _resolves(dimensions[dim_name].table.select(*attrs), c)]
+        left = [c for c in left if not any(c is o for o in own[dim_name])]
+    separate = all(_resolves(fact, c) for c in left)
     for dim_name, attrs in needed.items():
         d = dimensions[dim_name]
         key = f"_{dim_name}_key"
-        pairs = d.table.select(F.col(d.key).alias(key), *[F.col(a) for a in attrs]).distinct()
-        joined = joined.join(bounded(pairs, max_broadcast_rows),
-                             F.col(d.fact_key) == F.col(key), "left").drop(key)
-    for cond in filters or []:
+        pairs = d.table.select(F.col(d.key).alias(key), *[F.col(a) for a in attrs])
+        for cond in own[dim_name]:
+            pairs = pairs.where(cond)
+        if separate:
+            # Attributes that only filter have done their work; kept, they would repeat fact rows.
+            pairs = pairs.select(key, *[a for a in attrs if f"{dim_name}.{a}" in by])
+        joined = joined.join(bounded(pairs.distinct(), max_broadcast_rows),
+                             F.col(d.fact_key) == F.col(key), "inner" if own[dim_name] else "left").drop(key)
+    for cond in left:
         joined = joined.where(cond)
     aggs = measure_aggregates(measures, result_filter)
     grouped = joined.groupBy(*out_cols).agg(*[c.alias(n) for n, c in aggs.items()])

@@ -10,6 +10,7 @@ models stay plain lineage and are recomputed where they are reused.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from functools import cached_property
 
@@ -20,7 +21,9 @@ from matchlake.operators.joins import DEFAULT_BROADCAST_ROWS
 from matchlake.plans import bronze, gold, kpis, silver
 from matchlake.plans.bronze import FeedSettings
 from matchlake.sources.catalog import Layout
+from matchlake.sources.landing import replace_table
 from matchlake.sources.tables import SourceTables
+from matchlake.sources.workspace import checkpoint_root
 
 # Each model's published table: (layer, table name).
 PUBLISHED_NAMES = {
@@ -47,6 +50,17 @@ PUBLISHED_NAMES = {
     "kpi_tournament_summary": ("gold", "kpi_tournament_summary"),
 }
 
+
+class model(cached_property):
+    """A DataFrame built on first use, by one thread at a time for each warehouse."""
+
+    def __get__(self, instance, owner=None):
+        if instance is None:
+            return self
+        with instance.building:
+            return super().__get__(instance, owner)
+
+
 __all__ = ["Warehouse", "SourceTables", "FeedSettings", "checkpoint_root"]
 
 
@@ -62,12 +76,6 @@ def spread(df: DataFrame, tasks: int) -> DataFrame:
     return df.repartition(tasks)
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared folder the session names for checkpoints, if any."""
-    return (spark.sparkContext.getCheckpointDir()
-            or spark.sparkContext.getConf().get("spark.checkpoint.dir"))
-
-
 class Warehouse:
     """Bronze, silver and gold models over one set of raw sources."""
 
@@ -82,6 +90,7 @@ class Warehouse:
         self.max_broadcast_rows = max_broadcast_rows
         self.publish_to = publish_to
         self.published: set[str] = set()
+        self.building = threading.RLock()
         root = work_dir or checkpoint_root(spark)
         self.work_dir = (f"{root.rstrip('/')}/matchlake-{uuid.uuid4().hex}"
                          if (materialize and root) else None)
@@ -102,8 +111,7 @@ class Warehouse:
             layer, table = PUBLISHED_NAMES[name]
             self.publish_to.ensure_schema(self.spark, layer)
             qualified = self.publish_to.table(layer, table)
-            df.write.mode("overwrite").format("parquet").partitionBy(*partition_by) \
-                .saveAsTable(qualified)
+            replace_table(df, qualified, partition_by)
             self.published.add(qualified)
             return self.spark.table(qualified).select(*columns)
         if self.work_dir is None:
@@ -113,7 +121,7 @@ class Warehouse:
         return self.spark.read.parquet(path).select(*columns)
 
     # bronze -----------------------------------------------------------------
-    @cached_property
+    @model
     def team_codes(self) -> DataFrame:
         return self.sources.team_codes.select("team_name", "team_code")
 
@@ -134,50 +142,50 @@ class Warehouse:
             return None
         return self.bronze_all_matches.where(F.col("data_origin") == origin)
 
-    @cached_property
+    @model
     def bronze_flat_matches(self) -> DataFrame:
         part = self._feed_part(self.settings.flat_origin)
         return self._conformed_flat() if part is None else part
 
-    @cached_property
+    @model
     def bronze_document_matches(self) -> DataFrame:
         part = self._feed_part(self.settings.document_origin)
         return self._conformed_documents() if part is None else part
 
-    @cached_property
+    @model
     def bronze_all_matches(self) -> DataFrame:
         union = bronze.all_matches(self._conformed_flat(), self._conformed_documents())
         return self._materialized("bronze_all_matches", union, partition_by=("data_origin",))
 
-    @cached_property
+    @model
     def bronze_population(self) -> DataFrame:
         return self._materialized("bronze_population",
                                   bronze.population(self.sources.population_lines, self.settings))
 
     # silver -----------------------------------------------------------------
-    @cached_property
+    @model
     def silver_tournaments(self) -> DataFrame:
         return self._materialized("silver_tournaments", silver.tournaments(self.bronze_all_matches))
 
-    @cached_property
+    @model
     def silver_groups(self) -> DataFrame:
         return self._materialized("silver_groups", silver.groups(self.bronze_all_matches))
 
-    @cached_property
+    @model
     def silver_stadiums(self) -> DataFrame:
         return self._materialized("silver_stadiums", silver.stadiums(self.bronze_all_matches))
 
-    @cached_property
+    @model
     def silver_teams(self) -> DataFrame:
         return self._materialized("silver_teams", silver.teams(
             self.bronze_all_matches, self.team_codes, self.bronze_population,
             max_broadcast_rows=self.max_broadcast_rows))
 
-    @cached_property
+    @model
     def silver_team_groups(self) -> DataFrame:
         return self._materialized("silver_team_groups", silver.team_groups(self.bronze_all_matches))
 
-    @cached_property
+    @model
     def silver_matches(self) -> DataFrame:
         # Lookups can repeat a match (a team in several groups), so the input is
         # spread over every core before the lookups rather than after them.
@@ -188,51 +196,51 @@ class Warehouse:
             max_broadcast_rows=self.max_broadcast_rows), partition_by=("data_origin",))
 
     # gold -------------------------------------------------------------------
-    @cached_property
+    @model
     def gold_dim_teams(self) -> DataFrame:
         return gold.dim_teams(self.silver_teams)
 
-    @cached_property
+    @model
     def gold_dim_groups(self) -> DataFrame:
         return gold.dim_groups(self.silver_groups)
 
-    @cached_property
+    @model
     def gold_dim_stadiums(self) -> DataFrame:
         return gold.dim_stadiums(self.silver_stadiums)
 
-    @cached_property
+    @model
     def gold_dim_tournaments(self) -> DataFrame:
         return gold.dim_tournaments(self.silver_tournaments)
 
-    @cached_property
+    @model
     def gold_dim_date(self) -> DataFrame:
         return self._materialized("gold_dim_date", gold.dim_date(self.silver_matches))
 
-    @cached_property
+    @model
     def gold_fct_matches(self) -> DataFrame:
         return gold.fct_matches(self.silver_matches)
 
     # KPIs -------------------------------------------------------------------
     # KPI tables are small; they are written once so that reports and checks
     # read them instead of aggregating the fact again.
-    @cached_property
+    @model
     def kpi_team_stats(self) -> DataFrame:
         return self._materialized("kpi_team_stats",
                                   kpis.team_stats(self.gold_fct_matches, self.gold_dim_teams))
 
-    @cached_property
+    @model
     def kpi_group_standings(self) -> DataFrame:
         standings = kpis.group_standings(self.gold_fct_matches, self.gold_dim_teams,
                                          self.gold_dim_groups)
         # Row order is part of the standings, so the sort is applied on every read.
         return self._materialized("kpi_group_standings", standings).orderBy(*kpis.standings_order())
 
-    @cached_property
+    @model
     def kpi_stadium_stats(self) -> DataFrame:
         return self._materialized("kpi_stadium_stats",
                                   kpis.stadium_stats(self.gold_fct_matches, self.gold_dim_stadiums))
 
-    @cached_property
+    @model
     def kpi_tournament_summary(self) -> DataFrame:
         return self._materialized("kpi_tournament_summary",
                                   kpis.tournament_summary(self.gold_fct_matches))
@@ -252,23 +260,17 @@ class Warehouse:
             "kpi_tournament_summary": self.kpi_tournament_summary,
         }
 
-    def layers(self) -> dict[str, dict[str, DataFrame]]:
-        """Every model under its layer schema and published table name."""
-        return {
-            "bronze": {
-                "matches_csv": self.bronze_flat_matches,
-                "matches_mongo": self.bronze_document_matches,
-                "all_matches": self.bronze_all_matches,
-                "population": self.bronze_population,
-            },
-            "silver": {
-                "tournament": self.silver_tournaments,
-                "groups": self.silver_groups,
-                "stadiums": self.silver_stadiums,
-                "teams": self.silver_teams,
-                "re_teams_groups": self.silver_team_groups,
-                "matches": self.silver_matches,
-            },
-            "gold": self.gold_tables(),
-            "seed": {"team_codes": self.team_codes},
-        }
+    def layer(self, name: str) -> dict[str, DataFrame]:
+        """One layer's models under their published names; later layers are not built."""
+        if name == "bronze":
+            return {"matches_csv": self.bronze_flat_matches, "matches_mongo": self.bronze_document_matches,
+                    "all_matches": self.bronze_all_matches, "population": self.bronze_population}
+        if name == "silver":
+            return {"tournament": self.silver_tournaments, "groups": self.silver_groups,
+                    "stadiums": self.silver_stadiums, "teams": self.silver_teams,
+                    "re_teams_groups": self.silver_team_groups, "matches": self.silver_matches}
+        if name == "gold":
+            return self.gold_tables()
+        if name == "seed":
+            return {"team_codes": self.team_codes}
+        raise ValueError(f"no layer {name!r}")

@@ -2,7 +2,8 @@
 
 A folder holds match_feed, cup_documents, population_lines and team_codes as
 `<name>.parquet`.  Queries over the same session and folder share one
-Warehouse, so the materialised bronze and silver tables are built once.
+Warehouse, so the materialised bronze and silver tables are built once, until
+a file of the folder's tables changes.
 """
 
 from __future__ import annotations
@@ -13,18 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.plans import kpis
 from matchlake.plans.warehouse import Warehouse
+from matchlake.sources.tables import source_state
 
 _LOCK = threading.Lock()
-_WAREHOUSES: dict[tuple[int, str, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple[int, str, str], tuple[tuple, Warehouse]] = {}
 
 
 def warehouse_for(spark: SparkSession, folder: str) -> Warehouse:
     """The shared Warehouse of this session over the tables in `folder`."""
     key = (id(spark), spark.sparkContext.applicationId, folder.rstrip("/"))
+    state = source_state(spark, folder)
     with _LOCK:
-        if key not in _WAREHOUSES:
-            _WAREHOUSES[key] = Warehouse.from_folder(spark, folder)
-        return _WAREHOUSES[key]
+        if key not in _WAREHOUSES or _WAREHOUSES[key][0] != state:
+            _WAREHOUSES[key] = (state, Warehouse.from_folder(spark, folder))
+        return _WAREHOUSES[key][1]
 
 
 # bronze --------------------------------------------------------------------

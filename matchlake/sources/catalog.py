@@ -40,14 +40,9 @@ class Layout:
     def fresh(cls, spark: SparkSession, root: str | None = None) -> "Layout":
         """A layout no other run uses: a new prefix and folder.
 
-        The folder is under `root`, else the session's checkpoint folder, else the
-        catalog's own warehouse folder.
+        The folder is under `root`, else under the session's checkpoint folder.
         """
-        from matchlake.plans.warehouse import checkpoint_root
+        from matchlake.sources.workspace import work_folder
         token = uuid.uuid4().hex[:10]
-        base = root or checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir")
-        return cls(prefix=f"w{token}_", location=f"{base.rstrip('/')}/catalog-{token}")
-
-
-def table_exists(spark: SparkSession, qualified: str) -> bool:
-    return spark.catalog.tableExists(qualified)
+        location = f"{root.rstrip('/')}/catalog-{token}" if root else work_folder(spark, "catalog")
+        return cls(prefix=f"w{token}_", location=location)

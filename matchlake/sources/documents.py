@@ -7,6 +7,8 @@ before they are cast.  Broken JSON stops the job (FAILFAST).
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,21 +104,15 @@ def documents_as_text(documents: DataFrame, columns: list[str], doc_col: str = "
     return documents.select(*[value_as_text(top[c]).alias(c) for c in columns])
 
 
-# Types the live document table gives to a sample value.
-def _type_name(key: str, spark_type: str) -> str:
-    t = spark_type.lower()
-    if t.startswith("struct<") and "$oid" in t:
+def _type_name(value) -> str:
+    """The type the live document table gives to a sample value."""
+    if isinstance(value, dict) and set(value) == {"$oid"}:
         return "name"
-    if t.startswith("struct<") and "$date" in t:
+    if isinstance(value, dict) and set(value) == {"$date"}:
         return "text"
-    if t.startswith("struct<") or t.startswith("array<"):
-        return "json"
-    if t in ("bigint", "int", "smallint", "tinyint"):
-        return "int"
-    if t in ("double", "float") or t.startswith("decimal"):
-        return "float8"
-    if t == "boolean":
-        return "boolean"
+    for kind, name in (((dict, list), "json"), (bool, "boolean"), (int, "int"), (float, "float8")):
+        if isinstance(value, kind):
+            return name
     return "text"
 
 
@@ -130,26 +126,15 @@ def sample_document(documents: DataFrame, doc_col: str = "doc") -> str:
 
 def inferred_columns(spark, documents: DataFrame, doc_col: str = "doc") -> list[tuple[str, str]]:
     """(column, type) from one sample document: _id first, then keys in sample order."""
-    import json
-
-    sample = sample_document(documents, doc_col)
-    keys = spark.range(1).select(F.json_object_keys(F.lit(sample))).first()[0]
-    schema = spark.range(1).select(F.schema_of_json(F.lit(sample))).first()[0]
-    fields = {f.name: f.dataType.simpleString()
-              for f in T.StructType.fromDDL(schema).fields} if schema else {}
-    values = json.loads(sample)
-    out = []
-    for key in sorted(keys, key=lambda k: k != "_id"):
-        spark_type = fields.get(key, "string") if values.get(key) is not None else "string"
-        out.append((key, _type_name(key, spark_type)))
-    return out
+    values = json.loads(sample_document(documents, doc_col))
+    return [(key, _type_name(values[key])) for key in sorted(values, key=lambda k: k != "_id")]
 
 
 def external_document_view(spark, documents: DataFrame, doc_col: str = "doc") -> DataFrame:
     """A typed view of the collection with the sample's schema, nested values as JSON text.
 
-    A value that does not fit the sample's type in another document reads as NULL
-    rather than failing the whole read.
+    A value that does not fit the sample's type in another document stops the read with a
+    cast error, since showing NULL in its place would hide it.
     """
     columns = inferred_columns(spark, documents, doc_col)
     top = F.from_json(F.col(doc_col), _TOP)
@@ -157,7 +142,7 @@ def external_document_view(spark, documents: DataFrame, doc_col: str = "doc") ->
     out = []
     for name, kind in columns:
         value = value_as_text(top[name])
-        out.append((value.try_cast(casts[kind]) if kind in casts else value).alias(name))
+        out.append((value.cast(casts[kind]) if kind in casts else value).alias(name))
     return documents.select(*out)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from matchlake.sources.catalog import Layout
 
+SECRET_OPTIONS = ("user", "password", "accesskey", "secretkey", "token")
+
 
 def discover_schema(source: DataFrame) -> list[tuple[int, str, str]]:
     """(ordinal, column name, lower-case type name) of a source, in ordinal order."""
@@ -59,23 +61,26 @@ def land_snapshot(spark: SparkSession, source: DataFrame, layout: Layout, table:
     layout.ensure_schema(spark, layer)
     qualified = layout.table(layer, table)
     text = as_text(source)
-    create_text_table(spark, qualified, text.columns)
     if mode == "overwrite":
-        _overwrite(spark, text, qualified)
+        replace_table(text, qualified)
     elif mode == "append":
+        create_text_table(spark, qualified, text.columns)
         append_by_name(spark, text, qualified)
     else:
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
     return qualified
 
 
-def _overwrite(spark: SparkSession, df: DataFrame, qualified: str) -> None:
-    view = f"_landing_{uuid.uuid4().hex}"
-    df.createOrReplaceTempView(view)
-    try:
-        spark.sql(f"INSERT OVERWRITE {qualified} BY NAME SELECT * FROM {view}")
-    finally:
-        spark.catalog.dropTempView(view)
+def replace_table(df: DataFrame, qualified: str, partition_by: tuple[str, ...] = ()) -> None:
+    """Make `qualified` hold exactly the rows and columns of `df`.
+
+    The table's folder is named explicitly, so a folder that a stopped run left without a
+    catalog entry is written over instead of standing in the way.
+    """
+    schema, table = qualified.rsplit(".", 1)
+    folder = df.sparkSession.catalog.getDatabase(schema).locationUri
+    df.write.mode("overwrite").format("parquet").partitionBy(*partition_by) \
+        .option("path", f"{folder.rstrip('/')}/{table}").saveAsTable(qualified)
 
 
 def register_external(spark: SparkSession, layout: Layout, table: str, fmt: str,
@@ -84,10 +89,19 @@ def register_external(spark: SparkSession, layout: Layout, table: str, fmt: str,
     """Register a live table over a source without copying; a no-op if it exists.
 
     `fmt` is any Spark data source (parquet, csv, json, jdbc ...).  The table's
-    columns are the source's own names and types, in source order.
+    columns are the source's own names and types, in source order.  Parquet and ORC
+    folders become views that list their files at every read; read other files through
+    `live_table`.  Options are stored in the catalog, so credentials are refused.
     """
+    secret = [k for k in options or {} if k.lower() in SECRET_OPTIONS]
+    if secret or any("password=" in str(v).lower() for v in (options or {}).values()):
+        raise ValueError(f"credentials can't be stored in a catalog table: {secret or 'url'}")
     layout.ensure_schema(spark, layer)
     qualified = layout.table(layer, table)
+    if path and not options and fmt in ("parquet", "orc"):
+        if not spark.catalog.tableExists(qualified):
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified} AS SELECT * FROM {fmt}.`{path}`")
+        return qualified
     opts = dict(options or {})
     clause = ""
     if opts:
@@ -97,12 +111,18 @@ def register_external(spark: SparkSession, layout: Layout, table: str, fmt: str,
     return qualified
 
 
+def live_table(spark: SparkSession, qualified: str) -> DataFrame:
+    """A registered table with its files as they are now."""
+    spark.catalog.refreshTable(qualified)
+    return spark.table(qualified)
+
+
 def load_seed(spark: SparkSession, seed: DataFrame, layout: Layout,
               table: str = "team_codes") -> str:
     """Replace the seed table with the given rows; loading again never doubles them."""
     layout.ensure_schema(spark, "seed")
     qualified = layout.table("seed", table)
-    seed.select("team_name", "team_code").write.mode("overwrite").saveAsTable(qualified)
+    replace_table(seed.select("team_name", "team_code"), qualified)
     return qualified
 
 
@@ -117,13 +137,16 @@ def read_relational(spark: SparkSession, url: str, table: str, properties: dict
     return spark.read.jdbc(url, table, properties=properties or {})
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """A CSV file as all-text columns named by its header row.
 
     Doubled quotes inside quoted fields are unescaped and empty fields, quoted or
-    not, stay '' rather than NULL, as a plain text copy of the file would have it.
+    not, stay '' rather than NULL, as a plain text copy of the file would have it.  A row that
+    can't be parsed stops the job.  Set `multi_line` for files whose quoted fields hold line
+    breaks; such a file is read by one task.
     """
-    df = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=False)
+    df = spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=multi_line,
+                        mode="FAILFAST")
     return df.fillna("")
 
 
@@ -134,13 +157,13 @@ def default_table_name(path: str) -> str:
 
 
 def land_csv(spark: SparkSession, path: str, layout: Layout, table: str | None = None,
-             mode: str = "append") -> str:
+             mode: str = "append", multi_line: bool = False) -> str:
     """Copy a CSV file into the raw layer as an all-text table."""
-    return land_snapshot(spark, read_csv_text(spark, path), layout,
+    return land_snapshot(spark, read_csv_text(spark, path, multi_line), layout,
                          table or default_table_name(path), mode=mode)
 
 
 def register_csv(spark: SparkSession, path: str, layout: Layout, table: str | None = None) -> str:
-    """A live all-text table over a CSV file, read in place at query time."""
+    """A live all-text table over a CSV file; `live_table` reads it as the file is then."""
     return register_external(spark, layout, table or default_table_name(path), "csv", path,
                              {"header": "true", "escape": '"'})

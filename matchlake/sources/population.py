@@ -2,7 +2,8 @@
 
 Each line is parsed with Spark's CSV parser (`from_csv`), so quoted names with
 commas and doubled quotes come out as written.  The header line names the
-columns; empty fields stay '' as in a plain CSV load.
+columns; empty fields stay '' as in a plain CSV load.  A line that can't be parsed
+(an open quote, missing fields) stops the job, since dropping it would lose data.
 """
 
 from __future__ import annotations
@@ -28,6 +29,6 @@ def population_csv(lines: DataFrame, columns: list[str] | None = None) -> DataFr
     names = header_names(lines) if columns is None else list(columns)
     ddl = ", ".join(f"`c{i}` STRING" for i in range(len(names)))
     parsed = lines.where(F.col("line_no") > 1).select(
-        F.from_csv(F.col("line"), ddl, {"escape": '"', "mode": "PERMISSIVE"}).alias("r"))
+        F.from_csv(F.col("line"), ddl, {"escape": '"', "mode": "FAILFAST"}).alias("r"))
     return parsed.select(*[F.coalesce(F.col(f"r.c{i}"), F.lit("")).alias(n)
                            for i, n in enumerate(names)])

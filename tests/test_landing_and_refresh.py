@@ -45,8 +45,11 @@ def test_external_table_reads_live(spark, scratch):
     table = register_external(spark, layout, "feed", "parquet", path)
     assert spark.table(table).count() == 1
     spark.createDataFrame([("2", "y")], "a string, b string").write.mode("append").parquet(path)
-    spark.catalog.refreshTable(table)
     assert spark.table(table).count() == 2
+    spark.createDataFrame([("3", "z")] * 4, "a string, b string").write.mode("overwrite").parquet(path)
+    assert spark.table(table).count() == 4
+    with pytest.raises(ValueError):     # made-up credentials
+        register_external(spark, layout, "remote", "jdbc", None, {"url": "jdbc:x", "password": "made-up"})
     register_external(spark, layout, "feed", "parquet", path)
     assert [f.name for f in spark.table(table).schema.fields] == ["a", "b"]
 
@@ -98,8 +101,15 @@ def test_refresh_equals_warehouse_and_restarts_cleanly(spark, small_dir):
     assert len(expected) == 134
 
     restarted = Layout.fresh(spark)
+    later = {"landing": "bronze", "bronze": "silver", "silver": "gold"}
     for step in ("landing", "bronze", "silver"):
         assert refresh(spark, sources, restarted, until=step) is None
+        assert not [t for l, t in PUBLISHED_NAMES.values() if l == later[step]
+                    and spark.catalog.tableExists(restarted.table(l, t))]
+        # A write that stopped half-way leaves a folder without a catalog entry.
+        schema = restarted.ensure_schema(spark, later[step])
+        name = next(t for l, t in PUBLISHED_NAMES.values() if l == later[step])
+        spark.range(3).write.parquet(f"{spark.catalog.getDatabase(schema).locationUri}/{name}")
     assert bag(refresh(spark, sources, restarted)) == expected
     assert bag(refresh(spark, sources, restarted)) == expected
     for layer, table in set(PUBLISHED_NAMES.values()):
@@ -184,3 +194,65 @@ def test_json_lines_round_trip(spark, small_dir, scratch):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     landed = spark.table(land_documents(spark, exported, Layout.fresh(spark)))
     assert landed.count() == original.count()
+
+
+def test_documents_replace_the_table_with_its_columns(spark):
+    # Documents made up for the test: the second delivery brings another key.
+    layout = Layout.fresh(spark)
+    rows = lambda *texts: spark.createDataFrame([(t,) for t in texts], "doc string")
+    land_documents(spark, rows('{"_id": {"$oid": "a"}, "name": "x"}'), layout, mode="overwrite")
+    table = land_documents(spark, rows('{"_id": {"$oid": "a"}, "name": "x", "host": "y"}'), layout, mode="overwrite")
+    assert [tuple(r) for r in spark.table(table).collect()] == [("a", "x", "y")]
+    with pytest.raises(ValueError, match="case"):
+        land_documents(spark, rows('{"_id": {"$oid": "a"}, "name": 1, "Name": 2}'), layout)
+
+
+def test_types_come_from_the_sample_values(spark):
+    doc = ('{"_id": {"$oid": "a"}, "by": {"owner": {"$oid": "b"}}, "at": {"on": {"$date": "2024-01-01"}}, '
+           '"none": {}, "big": 12345678901234567890}')
+    assert inferred_columns(spark, spark.createDataFrame([(doc,)], "doc string")) == [
+        ("_id", "name"), ("by", "json"), ("at", "json"), ("none", "json"), ("big", "int")]
+
+
+def test_broken_lines_stop_the_job(spark, scratch):
+    # Broken CSV made up for the test.
+    from matchlake.sources.landing import read_csv_text
+    from matchlake.sources.population import population_csv
+    for broken in ('"Open,AAA,2021,5', "Short,AAA"):
+        lines = spark.createDataFrame([(1, "Country Name,Country Code,Year,Value"), (2, broken)],
+                                      "line_no long, line string")
+        with pytest.raises(Exception):
+            population_csv(lines).collect()
+    path = os.path.join(tempfile.mkdtemp(dir=scratch), "x.csv")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('a,b\n"x\ny",1\n')
+    assert [tuple(r) for r in read_csv_text(spark, path, multi_line=True).collect()] == [("x\ny", "1")]
+    with pytest.raises(Exception):
+        read_csv_text(spark, path).collect()
+
+
+def test_replaced_source_and_simultaneous_first_queries(spark, small_dir, scratch):
+    import shutil
+    from concurrent.futures import ThreadPoolExecutor
+    folder = tempfile.mkdtemp(dir=scratch)
+    for name in ("match_feed", "cup_documents", "population_lines", "team_codes"):
+        shutil.copyfile(f"{small_dir}/{name}.parquet", f"{folder}/{name}.parquet")
+    with ThreadPoolExecutor(4) as pool:
+        counts = list(pool.map(lambda _: queries.bronze_flat_matches(spark, folder).count(), range(4)))
+    assert len(set(counts)) == 1 and counts[0] > 0
+    feed = spark.read.parquet(f"{small_dir}/match_feed.parquet")
+    half = os.path.join(tempfile.mkdtemp(dir=scratch), "half")
+    feed.unionByName(feed).coalesce(1).write.parquet(half)
+    part = next(f for f in os.listdir(half) if f.endswith(".parquet"))
+    shutil.copyfile(f"{half}/{part}", f"{folder}/match_feed.parquet")
+    assert queries.bronze_flat_matches(spark, folder).count() == 2 * counts[0]
+
+
+def test_filtering_on_a_repeated_attribute_counts_a_match_once(spark):
+    from matchlake.operators.measures import Dimension, star_slice
+    fact = spark.createDataFrame([("t", 3, "draw", "c")], "home_team_id string, total_goals int, result string, cup string")
+    teams = spark.createDataFrame([("t", "T", "AA"), ("t", "T", "BB")], "team_id string, team_name string, code string")
+    for by in ("teams.team_name", "cup"):
+        row = star_slice(fact, {"teams": Dimension(teams, "team_id", "home_team_id")}, [by],
+                         filters=[F.col("code").isin("AA", "BB")], filter_attributes=["teams.code"]).first()
+        assert row.total_matches == 1
