@@ -139,8 +139,8 @@ def _walked(entries: DataFrame, threshold: float) -> DataFrame:
                 other = looking - back
                 total = size[looking] + size[other]
                 needed = np.ceil(total * threshold / (1 + threshold) - 1e-9)
-                reach = np.minimum(size[looking] - position[looking], size[other] - position[other]) \
-                    + np.minimum(position[looking], position[other])
+                # Holds at the first word two lines share, which is enough: they meet there too.
+                reach = np.minimum(size[looking] - position[looking], size[other] - position[other])
                 differing = np.bitwise_count((a[looking] ^ a[other]).view(np.uint64)).astype(np.int64) \
                     + np.bitwise_count((b[looking] ^ b[other]).view(np.uint64))
                 passes = (np.minimum(size[looking], size[other]) >= threshold * np.maximum(
@@ -175,7 +175,7 @@ def _may_match(threshold: float) -> Column:
     a, b = (lambda c: F.col(f"earlier.{c}")), (lambda c: F.col(f"later.{c}"))
     total = a("size") + b("size")
     needed = F.ceil(total * (threshold / (1 + threshold)) - 1e-9)
-    reachable = F.least(a("size") - a("position"), b("size") - b("position")) + F.least(a("position"), b("position"))
+    reachable = F.least(a("size") - a("position"), b("size") - b("position"))
     differing = F.bit_count(a("sketch_a").bitwiseXOR(b("sketch_a"))) + F.bit_count(
         a("sketch_b").bitwiseXOR(b("sketch_b")))
     return (a("number") < b("number")) & (F.least(a("size"), b("size")) >= threshold * F.greatest(
