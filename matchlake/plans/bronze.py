@@ -23,7 +23,7 @@ from matchlake.functions.text import (
     score_part,
     team_alias,
 )
-from matchlake.sources.documents import match_elements
+from matchlake.sources.documents import match_elements, named_documents
 from matchlake.sources.population import population_csv
 
 MATCH_COLUMNS = (
@@ -78,7 +78,7 @@ def document_matches(cup_documents: DataFrame, settings: FeedSettings = FeedSett
     A repeated document contributes its matches again.  match_number is the
     element's 1-based position in its document's array.
     """
-    elements = match_elements(cup_documents).where(F.col("name") == settings.document_tournament)
+    elements = match_elements(named_documents(cup_documents, settings.document_tournament))
     m = F.col("m")
     return elements.select(
         F.col("name").alias("tournament_name"),

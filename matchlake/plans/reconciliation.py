@@ -48,7 +48,7 @@ def stadium_name_variants(w) -> DataFrame:
     keyed = counts.withColumn("folded_name", folded(nfc(F.col("location"))))
     shared = keyed.groupBy("folded_name").agg(F.count(F.lit(1)).alias("spellings")) \
         .where(F.col("spellings") > 1).select("folded_name")
-    return keyed.join(bounded(shared, w.max_broadcast_rows), "folded_name", "left_semi") \
+    return keyed.join(shared, "folded_name", "left_semi") \
         .select("folded_name", F.col("location").alias("stadium_name"), "matches")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from matchlake.plans import bronze, gold, kpis, quality, reconciliation, reports, silver
+from matchlake.plans import bronze, goals, gold, kpis, quality, reconciliation, reports, silver
 from matchlake.plans.landing_sql import LANDING_SQL
 
 MODEL_SQL: dict[str, str] = {
@@ -39,6 +39,7 @@ MODEL_SQL: dict[str, str] = {
     "kpi_stadium_stats": kpis.KPI_STADIUM_STATS_SQL,
     "stadium_stats_by_tournament": kpis.STADIUM_STATS_BY_TOURNAMENT_SQL,
     "kpi_tournament_summary": kpis.KPI_TOURNAMENT_SUMMARY_SQL,
+    "goal_timeline": goals.GOAL_TIMELINE_SQL,
     **reports.REPORT_SQL,
     **quality.QUALITY_SQL,
     **reconciliation.RECONCILIATION_SQL,

@@ -230,8 +230,7 @@ def unseeded_teams(w) -> DataFrame:
     sides = w.bronze_all_matches.select(F.explode(F.array("home_team", "away_team")).alias("n")) \
         .groupBy("n").agg(F.count(F.lit(1)).alias("appearances"))
     missing = w.silver_teams.where(F.col("team_code").isNull()).select("team_name")
-    joined = missing.join(bounded(sides, w.max_broadcast_rows),
-                          missing["team_name"].eqNullSafe(sides["n"]), "left")
+    joined = missing.join(sides, missing["team_name"].eqNullSafe(sides["n"]), "left")
     return joined.select("team_name", F.coalesce("appearances", F.lit(0)).cast("bigint")
                          .alias("appearances"))
 

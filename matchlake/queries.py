@@ -388,9 +388,15 @@ def document_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_external_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The collection as a live typed view: sample schema, nested values as JSON."""
-    from matchlake.sources.documents import external_document_view
-    return external_document_view(spark, _source(spark, folder, "cup_documents"))
+    """Register the collection as the live typed table raw.eurocup and read it."""
+    from matchlake.sources.documents import register_documents
+    return spark.table(register_documents(spark, _layout(spark), f"{folder.rstrip('/')}/cup_documents.parquet"))
+
+
+def goal_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded goal of the 2024 tournament with the score at its minute."""
+    from matchlake.plans import goals
+    return goals.goal_timeline(_source(spark, folder, "cup_documents"))
 
 
 def team_codes_seed_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,8 @@ import json
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from matchlake.sources.catalog import Layout
 
 # The part of a tournament document that the bronze layer reads.
 MATCHES_SCHEMA = (
@@ -26,9 +27,14 @@ def parse_documents(doc: Column, schema: str = MATCH_DOCUMENT_SCHEMA) -> Column:
     return F.from_json(doc, schema, {"mode": "FAILFAST"})
 
 
-def document_name(doc: Column) -> Column:
-    """The document's `name`, NULL when absent."""
-    return F.get_json_object(doc, "$.name")
+def named_documents(documents: DataFrame, name: str, doc_col: str = "doc") -> DataFrame:
+    """The documents called `name`.
+
+    Only the name is read from the others' text; broken JSON still fails the query.
+    """
+    if doc_col not in documents.columns and "matches" in documents.columns:
+        return documents.where(F.col("name") == name)
+    return documents.where(parse_documents(F.col(doc_col), "name STRING")["name"] == name)
 
 
 def match_elements(documents: DataFrame, doc_col: str = "doc") -> DataFrame:
@@ -72,36 +78,37 @@ def key_union(documents: DataFrame, doc_col: str = "doc") -> DataFrame:
     before the shuffle, so only the distinct key names, a handful, are ranked.
     An empty collection is an error.
     """
+    if documents.isEmpty():
+        raise ValueError("the document collection is empty")
     firsts = key_positions(documents, doc_col).groupBy("key_name").agg(
         F.min(F.struct("doc_id", "pos")).alias("first"))
-    ranked = firsts.select(
+    return firsts.select(
         F.row_number().over(Window.orderBy(F.col("first.doc_id"), F.col("first.pos")))
         .cast("int").alias("ordinal"), "key_name")
-    if ranked.limit(1).count() == 0:
-        raise ValueError("the document collection is empty")
-    return ranked
 
 
-def value_as_text(value: Column) -> Column:
-    """A top-level value as text: ObjectId as hex, {"$date": ...} as 'YYYY-MM-DD HH:MM:SS'.
+def value_as_text(key: str, doc_col: str = "doc") -> str:
+    """SQL for a top-level value as text: ObjectId as hex, {"$date": ...} as 'YYYY-MM-DD HH:MM:SS'.
 
     Other objects and arrays stay JSON text, numbers keep their digits, strings
-    pass unchanged and JSON null is NULL.
+    pass unchanged and JSON null is NULL.  The instant is shown as its UTC wall clock,
+    whatever the session's time zone.
     """
-    inner = F.from_json(value, _TOP)
-    is_object = value.startswith("{")
-    oid = F.when(is_object, inner["$oid"])
-    date = F.when(is_object, inner["$date"])
-    # The instant is shown as its UTC wall clock, whatever the session's time zone.
-    utc = F.to_utc_timestamp(F.to_timestamp(date), F.current_timezone())
-    stamp = F.date_format(utc, "yyyy-MM-dd HH:mm:ss")
-    return F.coalesce(oid, F.when(date.isNotNull(), stamp), value)
+    quoted = key.replace("\\", "\\\\").replace("'", "\\'")
+    value = f"from_json(`{doc_col}`, '{_TOP}')['{quoted}']"
+    inner = f"CASE WHEN startswith({value}, '{{') THEN from_json({value}, '{_TOP}') END"
+    seconds = f"unix_seconds(to_timestamp(({inner})['$date']))"
+    stamp = f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, {seconds})"
+    return f"coalesce(({inner})['$oid'], CAST({stamp} AS STRING), {value})"
+
+
+def _named(expression: str, name: str) -> str:
+    return f"{expression} AS `{name.replace('`', '``')}`"
 
 
 def documents_as_text(documents: DataFrame, columns: list[str], doc_col: str = "doc") -> DataFrame:
     """One all-text row per document with the given top-level keys as columns."""
-    top = F.from_json(F.col(doc_col), _TOP)
-    return documents.select(*[value_as_text(top[c]).alias(c) for c in columns])
+    return documents.selectExpr(*[_named(value_as_text(c, doc_col), c) for c in columns])
 
 
 def _type_name(value) -> str:
@@ -130,20 +137,25 @@ def inferred_columns(spark, documents: DataFrame, doc_col: str = "doc") -> list[
     return [(key, _type_name(values[key])) for key in sorted(values, key=lambda k: k != "_id")]
 
 
-def external_document_view(spark, documents: DataFrame, doc_col: str = "doc") -> DataFrame:
-    """A typed view of the collection with the sample's schema, nested values as JSON text.
+def register_documents(spark, layout: Layout, path: str, table: str = "eurocup", fmt: str = "parquet",
+                       doc_col: str = "doc") -> str:
+    """Register a live, typed table over a document collection; a no-op if it exists.
 
-    A value that does not fit the sample's type in another document stops the read with a
-    cast error, since showing NULL in its place would hide it.
+    The columns come from one sample document, nested values are JSON text, and the
+    documents are read at each query.  A value that does not fit the sample's type in
+    another document stops that query with a cast error, since NULL would hide it.
     """
-    columns = inferred_columns(spark, documents, doc_col)
-    top = F.from_json(F.col(doc_col), _TOP)
-    casts = {"int": "bigint", "float8": "double", "boolean": "boolean"}
-    out = []
-    for name, kind in columns:
-        value = value_as_text(top[name])
-        out.append((value.cast(casts[kind]) if kind in casts else value).alias(name))
-    return documents.select(*out)
+    layout.ensure_schema(spark, "raw")
+    qualified = layout.table("raw", table)
+    if spark.catalog.tableExists(qualified):
+        return qualified
+    casts = {"int": "BIGINT", "float8": "DOUBLE", "boolean": "BOOLEAN"}
+    columns = []
+    for name, kind in inferred_columns(spark, spark.read.format(fmt).load(path), doc_col):
+        text = value_as_text(name, doc_col)
+        columns.append(_named(f"CAST({text} AS {casts[kind]})" if kind in casts else text, name))
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified} AS SELECT {', '.join(columns)} FROM {fmt}.`{path}`")
+    return qualified
 
 
 def read_json_lines(spark, path: str, doc_col: str = "doc") -> DataFrame:

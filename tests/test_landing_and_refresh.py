@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from matchlake import queries
 from matchlake.plans import kpis, quality
+from matchlake.plans.bronze import document_matches
 from matchlake.plans.refresh import RefreshSources, land_documents, refresh
 from matchlake.plans.warehouse import PUBLISHED_NAMES, Warehouse
 from matchlake.sources.catalog import Layout
-from matchlake.sources.documents import inferred_columns
+from matchlake.sources.documents import inferred_columns, register_documents
 from matchlake.sources.landing import land_snapshot, register_external
 from matchlake.sources.tables import SourceTables
 
@@ -256,3 +257,28 @@ def test_filtering_on_a_repeated_attribute_counts_a_match_once(spark):
         row = star_slice(fact, {"teams": Dimension(teams, "team_id", "home_team_id")}, [by],
                          filters=[F.col("code").isin("AA", "BB")], filter_attributes=["teams.code"]).first()
         assert row.total_matches == 1
+
+
+def test_document_table_reads_live(spark, scratch):
+    # Documents made up for the test.
+    path = os.path.join(scratch, "live-documents")
+    add = lambda text, mode: spark.createDataFrame([(text,)], "doc string").write.mode(mode).parquet(path)
+    add('{"name": "x", "_id": {"$oid": "a"}, "it\'s": 3, "at": {"$date": "2024-05-06T12:00:00+02:00"}, "m": [1]}', "append")
+    layout = Layout.fresh(spark)
+    table = register_documents(spark, layout, path)
+    first = ("a", "x", 3, "2024-05-06 10:00:00", "[1]")
+    assert spark.table(table).columns == ["_id", "name", "it's", "at", "m"]
+    assert [tuple(r) for r in spark.table(table).collect()] == [first]
+    add('{"_id": {"$oid": "b"}, "it\'s": null}', "append")
+    assert register_documents(spark, layout, path) == table
+    assert {tuple(r) for r in spark.table(table).collect()} == {first, ("b", None, None, None, None)}
+    add('{"_id": {"$oid": "c"}, "name": "z"}', "overwrite")
+    assert [tuple(r) for r in spark.table(table).collect()] == [("c", "z", None, None, None)]
+
+
+def test_broken_documents_of_other_names_stop_the_job(spark):
+    # The second document is cut off on purpose.
+    docs = spark.createDataFrame([('{"name": "Euro 2024", "matches": []}',), ('{"name": "Other", "matches": [{',)],
+                                 "doc string")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        document_matches(docs).collect()
