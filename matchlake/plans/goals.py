@@ -29,9 +29,11 @@ def goal_timeline(documents: DataFrame, tournament: str = "Euro 2024") -> DataFr
     Goals of one minute show the same score, so the order within a list doesn't matter.  A
     repeated document repeats its goals.  All work is within a document: nothing is shuffled.
     """
-    matches = named_documents(documents, tournament).select(
+    # Both are read from a document before its matches become rows, so its text is parsed once each.
+    parsed = named_documents(documents, tournament).select(
         document_id(F.col("doc")).alias("document_id"),
-        F.posexplode(parse_documents(F.col("doc"), GOALS_SCHEMA)["matches"]).alias("position", "m"))
+        parse_documents(F.col("doc"), GOALS_SCHEMA)["matches"].alias("matches"))
+    matches = parsed.select("document_id", F.posexplode("matches").alias("position", "m"))
     none = F.array()
     sides = matches.select(
         "document_id", (F.col("position") + 1).cast("int").alias("match_number"),

@@ -67,8 +67,10 @@ def document_id(doc: Column) -> Column:
 
 def key_positions(documents: DataFrame, doc_col: str = "doc") -> DataFrame:
     """(doc_id, pos, key_name): each top-level key of each document with its position."""
-    return documents.select(document_id(F.col(doc_col)).alias("doc_id"),
-                            F.posexplode(F.json_object_keys(F.col(doc_col))).alias("pos", "key_name"))
+    # The id is read before the keys become rows, once for each document.
+    keyed = documents.select(document_id(F.col(doc_col)).alias("doc_id"),
+                             F.json_object_keys(F.col(doc_col)).alias("keys"))
+    return keyed.select("doc_id", F.posexplode("keys").alias("pos", "key_name"))
 
 
 def key_union(documents: DataFrame, doc_col: str = "doc") -> DataFrame:
