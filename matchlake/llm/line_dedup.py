@@ -225,7 +225,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     lines = written(_described(docs, frequency, threshold), f"{folder}/lines")
     # Numbered in the order of their first occurrence.
     sets = written(lines.groupBy("set_key").agg(
-        F.min(F.struct("doc_id", "place")).alias("first"), *(F.first(c).alias(c) for c in (
+        F.min(F.struct("doc_id", "place")).alias("first"), F.count("*").alias("uses"), *(F.first(c).alias(c) for c in (
             "size", "sketch_a", "sketch_b", "prefix"))).orderBy("first")
         .withColumn("number", F.monotonically_increasing_id()), f"{folder}/sets")
     entries = sets.select("number", "size", "sketch_a", "sketch_b", F.posexplode("prefix").alias("position", "word"))
@@ -248,7 +248,9 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                            & _may_match(threshold)).select(
             F.col("later.number").alias("later_number"), F.col("earlier.number").alias("earlier_number")).distinct()
         matched = matched.unionByName(confirmed(pairs, "far"))
-    verdict = sets.select("set_key", "first").join(matched.withColumn("matched", F.lit(True)), "set_key", "left")
+    # Most lines occur once and match nothing; only the others' sets meet the table of all lines.
+    verdict = sets.select("set_key", "first", "uses").join(
+        matched.withColumn("matched", F.lit(True)), "set_key", "left").where("matched OR uses > 1").drop("uses")
     repeats = lines.select("set_key", "doc_id", "place").join(verdict, "set_key").where(
         F.col("matched").isNotNull() | (F.struct("doc_id", "place") != F.col("first")))
     return repeats.groupBy("doc_id", F.shiftright("place", 32).alias("text_part")).agg(
