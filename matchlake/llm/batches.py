@@ -122,3 +122,25 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterato
             last = key
     if held:
         yield pa.Table.from_batches(held)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = 8192) -> Iterator[pa.Table]:
+    """Tables of about `rows` rows from a partition sorted by `keys`; no group is cut."""
+    held: list[pa.RecordBatch] = []
+    count = 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count < rows:
+            continue
+        table = pa.Table.from_batches(held)
+        change = np.zeros(count, bool)
+        for key in keys:
+            column = table.column(key).to_numpy()
+            change[1:] |= column[1:] != column[:-1]
+        cut = int(np.flatnonzero(change)[-1]) if change.any() else 0
+        if cut:
+            yield table.slice(0, cut)
+            held, count = table.slice(cut).to_batches(), count - cut
+    if count:
+        yield pa.Table.from_batches(held)

@@ -98,6 +98,24 @@ def test_passages_inside_other_paragraphs(docs, texts):
     assert any(not r.removed for r in found)
 
 
+def test_edited_passages_are_found(spark):
+    rng, texts, expected = random.Random(8), [], set()
+    for k in range(150):
+        n, places = ((60, [30]), (100, [33, 66]), (50, [25]), (60, [9, 10]))[k % 4]
+        passage = words(rng, n, 100_000).split()
+        copy = [f"new{k}" if at in places else w for at, w in enumerate(passage)]
+        if k % 3 == 0:
+            copy = passage[:n // 2] + ["added"] + passage[n // 2:]
+        a, b = shingle_set(" ".join(passage)), shingle_set(" ".join(copy))
+        if len(a & b) >= 0.8 * len(a | b):
+            expected |= {2 * k, 2 * k + 1}
+        texts += [" ".join([words(rng, 40, 100_000), *p, words(rng, 40, 100_000)]) for p in (passage, copy)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert len(expected) > 250 and {r.doc_id for r in found} == expected
+    assert all(r.class_id == r.doc_id // 2 * 2 and r.removed == (r.doc_id % 2 == 1) for r in found)
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(400, 8)).round(1)
