@@ -116,6 +116,20 @@ def test_edited_passages_are_found(spark):
     assert all(r.class_id == r.doc_id // 2 * 2 and r.removed == (r.doc_id % 2 == 1) for r in found)
 
 
+@pytest.mark.parametrize("block", [2, 1024])
+def test_similar_passages_meet_beside_an_unlike_one(spark, monkeypatch, block):
+    monkeypatch.setattr(passages, "BLOCK", block)
+    rng = random.Random(9)
+    common, rest = words(rng, 26, 100_000), words(rng, 40, 100_000)
+    texts = [f"{common} {words(rng, 60, 100_000)}" for _ in range(6)]
+    texts += [f"{words(rng, 30, 100_000)} {common} {rest} {words(rng, 30, 100_000)}" for _ in range(2)]
+    for order in (texts, texts[::-1]):
+        docs = spark.createDataFrame(list(enumerate(order)), "doc_id long, text string")
+        found = sorted(passages.repeated_passages(docs).collect())
+        first = order.index(min(texts[6:], key=order.index))
+        assert [tuple(r) for r in found] == [(first, 30, 66, first, False), (first + 1, 30, 66, first, True)]
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(400, 8)).round(1)
