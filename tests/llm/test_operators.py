@@ -130,6 +130,16 @@ def test_similar_passages_meet_beside_an_unlike_one(spark, monkeypatch, block):
         assert [tuple(r) for r in found] == [(first, 30, 66, first, False), (first + 1, 30, 66, first, True)]
 
 
+def test_passages_side_by_side_keep_their_classes(spark):
+    rng = random.Random(10)
+    one, two = words(rng, 70, 100_000), words(rng, 80, 100_000)
+    texts = [one, f"{one} {two}", f"{one} {two}", f"{two} {one}"]
+    docs = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    assert sorted(map(tuple, passages.repeated_passages(docs).collect())) == [
+        (1, 0, 70, 1, False), (2, 0, 70, 1, True), (2, 70, 80, 2, False), (3, 0, 70, 1, True),
+        (3, 70, 80, 2, True), (4, 0, 80, 2, True), (4, 80, 70, 1, True)]
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(400, 8)).round(1)
