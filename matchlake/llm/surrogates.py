@@ -27,6 +27,11 @@ NUMBERS = [
     r"[0-9]{13,19}",                                                      # card numbers
     r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?",          # bank accounts
     r"[0-9a-fA-F]{32,}+",                                                 # access keys
+    r"\([2-9][0-9]{2}\)[ .-]?[0-9]{3}[ .-]?[0-9]{4}",                      # (555) 010-0000
+    r"\(0[0-9]{1,4}\)[ ./-]?[0-9]{3,4}(?:[ -]?[0-9]{2,4}){1,2}",           # (030) 1234567
+    r"\([1-9][0-9]\) ?[0-9]{4,5}-[0-9]{4}",                               # (11) 95550-0000
+    r"(?:1[ .-])?[2-9][0-9]{2}(?:-[0-9]{3}-|\.[0-9]{3}\.| [0-9]{3} )[0-9]{4}",  # 555-010-0000
+    r"0[0-9]{1,4}[ /-][0-9]{3,4}(?:[ -]?[0-9]{2,4}){1,2}",                 # 030 1234567
 ]
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
 PATTERN = EMAIL + "|" + ALONE + "(?:" + "|".join(NUMBERS) + ")" + END

@@ -266,6 +266,18 @@ def test_surrogates_keep_kind_and_reference(spark):
     assert sum(d if k % 2 else sum(divmod(2 * d, 10)) for k, d in enumerate(card)) % 10 == 0
 
 
+def test_national_phone_numbers(spark):
+    # Numbers made up for the test.
+    phones = ["(555) 010-0000", "555-010-0000", "555.010.0000", "030 1234567", "(030) 1234567", "020 7946 0000", "(11) 95550-0000"]
+    harmless = ["(1998) 123-145", "2021-05-06", "06-05-2021", "1 250 000", "0.5551234", "(555) items", "pages 555-560", "10 1234567"]
+    rows = [(k, f"Call {text} today.") for k, text in enumerate(phones + harmless)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
+    shape = lambda text: "".join("0" if c.isdigit() else c for c in text)
+    for k, text in rows:
+        assert (found[k] != text) == (k < len(phones)) and shape(found[k]) == shape(text), text
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicates(none.select("doc_id", "text")).count() == 0
