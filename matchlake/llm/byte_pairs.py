@@ -53,17 +53,18 @@ def boundaries(text: str, pattern: str, whole_end: bool) -> np.ndarray:
 
 def text_pieces(docs: DataFrame, pattern: str = SPLIT_PATTERN, chunk: int = 1 << 16,
                 overlap: int = 1 << 12) -> DataFrame:
-    """doc_id, text_key, piece, pieces and text: whole short texts, and long ones cut at boundaries.
+    """doc_id, text_key, piece, pieces, copies and text: whole short texts, and long ones cut at boundaries.
 
     If two neighbouring chunks share no boundary (one word longer than the overlap), the rest of
-    that text stays in one piece.
+    that text stays in one piece.  Long rows that repeat id and text are cut once; `copies` counts them.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
         .withColumn("text_key", F.xxhash64("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     short = rows.where(F.length("text") <= chunk).select(
-        "doc_id", "text_key", F.lit(0).alias("piece"), F.lit(1).alias("pieces"), "text")
-    long = rows.where(F.length("text") > chunk).dropDuplicates(["doc_id", "text_key"])
+        "doc_id", "text_key", F.lit(0).alias("piece"), F.lit(1).alias("pieces"), F.lit(1).alias("copies"), "text")
+    long = rows.where(F.length("text") > chunk).groupBy("doc_id", "text_key").agg(
+        F.first("text").alias("text"), F.count("*").cast("int").alias("copies"))
     count = F.ceil(F.length("text") / chunk).cast("int")
     chunks = long.select("doc_id", "text_key", F.explode(F.sequence(F.lit(0), count - 1)).alias("chunk"),
                          "text").select(
@@ -91,9 +92,9 @@ def text_pieces(docs: DataFrame, pattern: str = SPLIT_PATTERN, chunk: int = 1 <<
         "slice(cuts, 1, if(array_position(transform(cuts, x -> x is null), true) = 0, size(cuts), "
         "cast(array_position(transform(cuts, x -> x is null), true) as int) - 1))"))
     pieces = long.join(cuts, [long.doc_id.eqNullSafe(cuts.doc_id), long.text_key == cuts.text_key]) \
-        .select(long.doc_id, long.text_key, "text", "cuts", F.posexplode(
+        .select(long.doc_id, long.text_key, "copies", "text", "cuts", F.posexplode(
             F.concat(F.array(F.lit(0).cast("long")), "cuts")).alias("piece", "start")) \
-        .select("doc_id", "text_key", "piece", (F.size("cuts") + 1).alias("pieces"), F.expr(
+        .select("doc_id", "text_key", "piece", (F.size("cuts") + 1).alias("pieces"), "copies", F.expr(
             "substring(text, cast(start as int) + 1, "
             "cast(coalesce(get(cuts, piece), length(text)) - start as int))").alias("text"))
     return short.unionByName(pieces)
@@ -103,8 +104,7 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN, chunk: i
            overlap: int = 1 << 12) -> DataFrame:
     """doc_id and ids (little-endian unsigned 32-bit integers) of every whole text.
 
-    A null text counts as empty and has no ids.  Rows that repeat both id and text keep their own
-    row if short; repeated long ones are encoded once.
+    A null text counts as empty and has no ids.  Rows that repeat both id and text keep their own row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     pieces = text_pieces(docs, pattern, chunk, overlap)
@@ -114,17 +114,18 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN, chunk: i
             code = encoding(shared.value, pattern)
             ids = [np.array(code.encode_ordinary(text), "<u4").tobytes()
                    for text in batch.column("text").to_pylist()]
-            yield pa.record_batch([*batch.columns[:4], pa.array(ids, pa.binary())],
-                                  [*batch.schema.names[:4], "ids"])
+            yield pa.record_batch([*batch.columns[:5], pa.array(ids, pa.binary())],
+                                  [*batch.schema.names[:5], "ids"])
 
     kind = pieces.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text_key long, piece int, pieces int, ids binary"
-    whole = pieces.where("pieces = 1").mapInArrow(run, schema).select("doc_id", "ids")
+    schema = f"doc_id {kind}, text_key long, piece int, pieces int, copies int, ids binary"
+    whole = pieces.where("pieces = 1").mapInArrow(run, schema).select("doc_id", "copies", "ids")
     parts = pieces.where("pieces > 1").repartition("doc_id", "text_key", "piece").mapInArrow(run, schema)
     joined = parts.groupBy("doc_id", "text_key").agg(
-        F.sort_array(F.collect_list(F.struct("piece", "ids"))).alias("parts")) \
-        .select("doc_id", F.aggregate("parts", F.lit(b""), lambda a, b: F.concat(a, b["ids"])).alias("ids"))
-    return whole.unionByName(joined)
+        F.sort_array(F.collect_list(F.struct("piece", "ids"))).alias("parts"), F.first("copies").alias("copies")) \
+        .select("doc_id", "copies", F.aggregate("parts", F.lit(b""), lambda a, b: F.concat(a, b["ids"])).alias("ids"))
+    return whole.unionByName(joined).select(
+        "doc_id", "ids", F.explode(F.sequence(F.lit(1), "copies"))).select("doc_id", "ids")
 
 
 def decode(encoded: DataFrame, ranks: bytes, pattern: str = SPLIT_PATTERN) -> DataFrame:

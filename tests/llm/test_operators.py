@@ -1,5 +1,6 @@
 """Each operator against a plain version of itself, on small rows made up for the tests."""
 
+import base64
 import hashlib
 import random
 import zlib
@@ -212,6 +213,14 @@ def test_chunked_encoding_equals_the_library(docs, texts):
         assert hashlib.sha256(r.decoded).digest() == hashlib.sha256(text.encode()).digest()
 
 
+def test_repeated_rows_of_any_length_are_encoded(spark):
+    ranks = b"\n".join(base64.b64encode(bytes([k])) + b" %d" % k for k in range(256))
+    rows = [(1, text) for text in ("ab", "some words " * 40, "x" * 300) for _ in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = byte_pairs.encode(docs, ranks, chunk=100, overlap=20).collect()
+    assert sorted(bytes(r.ids)[::4].decode() for r in found) == sorted(text for _, text in rows)
+
+
 def test_language_on_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"aa": ["ka", "lo", "mi"], "bb": ["zu", "xe", "qa"], "cc": ["ño", "éa", "ßu"]}
