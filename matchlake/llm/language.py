@@ -48,6 +48,7 @@ def ngram_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     points = np.where(_letters()[points], points, 0)
     keep = points != 0
     keep[1:] |= points[:-1] != 0
+    keep[0] = True      # the break before the first text
     points, row = points[keep].astype(np.uint64), row[keep]
     rows, buckets = [], []
     for n in ORDERS:
