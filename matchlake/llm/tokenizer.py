@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 # A space between two characters that aren't white space always begins a new word for a
 # byte-level pre-tokenizer, so a text may be cut there and its parts encoded apart.
-WORD_CUT = re.compile(r"(?<!\s) (?!\s)")
+WORD_CUT = re.compile(r"(?<!\s) (?=\S)")
 
 
 def definition(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:

@@ -18,7 +18,8 @@ from matchlake.llm import surrogates, token_files, tokenizer, vector_search
 from matchlake.llm.boosted_trees import fit
 
 LONG = "word " * 30_000 + "end"
-ODD_TEXTS = [None, "", "   ", "\n\n", "a", "a  b\n\n\n c", "it's they're  x", LONG, "日本語 テキスト。", "a", "a"]
+ODD_TEXTS = [None, "", "   ", "\n\n", "a", "a  b\n\n\n c", "it's they're  x", LONG, "日本語 テキスト。", "a", "a",
+             " ", "ends in a space ", "two  ", "a \n ", " \t x "]
 
 
 def words(rng, n, size=400):
@@ -165,6 +166,13 @@ def library_ids(texts):
     return [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_any_white_space_is_encoded_like_the_library():
+    rng = random.Random(12)
+    texts = ["".join(rng.choices("ab ,.\n\t 1é\u00a0\u3000", k=rng.randrange(12))) for _ in range(5000)]
+    found = tokenizer.TextEncoder(tokenizer.definition()).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == library_ids(texts)
+
+
 def test_token_files_round_trip(spark, docs, texts, scratch):
     path = f"{scratch}/tokens"
     token_files.write_tokens(docs, path, tokenizer.definition(), end_id=2, segment_tokens=1000)
@@ -236,6 +244,12 @@ def test_language_on_held_out_texts(spark):
     assert language.scores(pa.array(["abc"]), nothing)[0] == ["und"]
 
 
+def test_language_score_does_not_depend_on_the_other_texts():
+    found = [sorted(b[r == k].tolist()) for texts, k in ((["ab c", "de"], 0), (["de", "ab c"], 1))
+             for r, b in [language.ngram_buckets(pa.array(texts))]]
+    assert found[0] == found[1]
+
+
 def test_quality_rules(spark, docs):
     rng = random.Random(2)
     good = [words(rng, 80, 5000) for _ in range(80)]
