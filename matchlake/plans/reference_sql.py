@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from matchlake.plans import bronze, goals, gold, kpis, quality, reconciliation, reports, silver
+from matchlake.plans import bronze, editions, goals, gold, kpis, quality, reconciliation, reports, silver, strength
 from matchlake.plans.landing_sql import LANDING_SQL
 
 MODEL_SQL: dict[str, str] = {
@@ -40,6 +40,9 @@ MODEL_SQL: dict[str, str] = {
     "stadium_stats_by_tournament": kpis.STADIUM_STATS_BY_TOURNAMENT_SQL,
     "kpi_tournament_summary": kpis.KPI_TOURNAMENT_SUMMARY_SQL,
     "goal_timeline": goals.GOAL_TIMELINE_SQL,
+    "all_editions_match_load": editions.ALL_EDITIONS_MATCH_LOAD_SQL,
+    "cross_feed_match_reconciliation": editions.CROSS_FEED_MATCH_RECONCILIATION_SQL,
+    "team_results_against_population": strength.TEAM_RESULTS_AGAINST_POPULATION_SQL,
     **reports.REPORT_SQL,
     **quality.QUALITY_SQL,
     **reconciliation.RECONCILIATION_SQL,

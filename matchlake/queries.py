@@ -328,6 +328,35 @@ def data_check_report(spark: SparkSession, folder: str) -> DataFrame:
     return report(warehouse_for(spark, folder))
 
 
+# all editions, and teams compared ---------------------------------------------------
+
+def all_editions_match_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the matches of every edition, setting unreadable rows aside; the matches."""
+    from matchlake.plans.editions import load_all_matches
+    matches, _ = load_all_matches(spark, _source(spark, folder, "match_feed"),
+                                  _source(spark, folder, "cup_documents"), _layout(spark))
+    return spark.table(matches)
+
+
+def cross_feed_match_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every match of either feed: who delivers it and whether the scores agree."""
+    from matchlake.plans.editions import all_matches, feed_comparison
+    return feed_comparison(all_matches(_source(spark, folder, "match_feed"), _source(spark, folder, "cup_documents")))
+
+
+def team_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Goal difference per match adjusted for the strength of the opponents."""
+    from matchlake.plans.strength import team_ratings
+    return team_ratings(warehouse_for(spark, folder).bronze_all_matches)
+
+
+def team_results_against_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Points per match against what the country's population suggests."""
+    from matchlake.plans.strength import results_against_population
+    w = warehouse_for(spark, folder)
+    return results_against_population(w.kpi_team_stats, w.gold_dim_teams)
+
+
 # landing, catalog and publishing -------------------------------------------------
 #
 # These queries write to the catalog.  Each run uses a fresh Layout (schemas with
