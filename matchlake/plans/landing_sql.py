@@ -46,6 +46,9 @@ def _counts(rows, with_schema: bool) -> str:
 LANDING_SQL = {
     "flat_feed_snapshot_load": "SELECT * FROM match_feed",
     "flat_feed_external_table": "SELECT * FROM match_feed",
+    "live_warehouse": "SELECT * FROM kpi_tournament_summary",
+    "population_file_load": "SELECT * FROM population_csv_load",
+    "population_external_table": "SELECT * FROM population_csv_load",
     "team_codes_seed_load": "SELECT team_name, team_code FROM team_codes",
     "flat_feed_streaming_bronze": "SELECT * FROM bronze_flat_matches",
     "document_feed_streaming_bronze": "SELECT * FROM bronze_document_matches",

@@ -389,6 +389,27 @@ def flat_feed_external_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table)
 
 
+def _population_files(spark: SparkSession, folder: str, location: str) -> str:
+    from matchlake.sources.population import export_csv
+    path = f"{location}/population"
+    export_csv(_source(spark, folder, "population_lines"), path)
+    return path
+
+
+def population_file_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the population's CSV files into raw.population as text."""
+    from matchlake.sources.landing import land_csv
+    layout = _layout(spark)
+    return spark.table(land_csv(spark, _population_files(spark, folder, layout.location), layout))
+
+
+def population_external_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the population's CSV files as the live table raw.population and read it."""
+    from matchlake.sources.landing import register_csv
+    layout = _layout(spark)
+    return spark.table(register_csv(spark, _population_files(spark, folder, layout.location), layout))
+
+
 def relational_schema_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of the flat feed's source table in ordinal order with their types."""
     from matchlake.sources.landing import schema_frame
@@ -441,6 +462,13 @@ def publish_layers(spark: SparkSession, folder: str) -> DataFrame:
     return publish(spark, warehouse_for(spark, folder), _layout(spark))
 
 
+def live_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish all models as live views over the sources; the tournament summary read by name."""
+    from matchlake.plans.live import LiveSources, register_live_warehouse
+    names = register_live_warehouse(spark, LiveSources.from_folder(spark, folder), _layout(spark))
+    return spark.table(names["gold", "kpi_tournament_summary"])
+
+
 def gold_snapshot_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export the ten gold tables as Parquet snapshots; row counts per table."""
     from matchlake.plans.refresh import export_gold

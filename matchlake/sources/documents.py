@@ -141,7 +141,7 @@ def inferred_columns(spark, documents: DataFrame, doc_col: str = "doc") -> list[
 
 def register_documents(spark, layout: Layout, path: str, table: str = "eurocup", fmt: str = "parquet",
                        doc_col: str = "doc") -> str:
-    """Register a live, typed table over a document collection; a no-op if it exists.
+    """Register a live, typed table over a document collection; a no-op if it exists already.
 
     The columns come from one sample document, nested values are JSON text, and the
     documents are read at each query.  A value that does not fit the sample's type in

@@ -8,6 +8,7 @@ read sees the source as it is then.  Only schemas ever reach the driver.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,40 +84,54 @@ def replace_table(df: DataFrame, qualified: str, partition_by: tuple[str, ...] =
         .option("path", f"{folder.rstrip('/')}/{table}").saveAsTable(qualified)
 
 
+def create_live_view(spark: SparkSession, qualified: str, query: str, replace: bool = False) -> str:
+    """A view that runs `query` over its sources at each read, and so always shows their present rows.
+
+    Creating the same view again changes nothing.  A view of that name over anything else is an error, since a
+    reader would silently get the old source, unless `replace` says that the new one should take its place.
+    """
+    mark = f"live view {hashlib.md5(query.encode()).hexdigest()}"
+    if spark.catalog.tableExists(qualified) and not replace:
+        if spark.catalog.getTable(qualified).description != mark:
+            raise ValueError(f"{qualified} exists and reads another source; drop it or replace it")
+        return qualified
+    spark.sql(f"CREATE OR REPLACE VIEW {qualified} COMMENT '{mark}' AS {query}")
+    return qualified
+
+
+def _refuse_secrets(options: dict) -> None:
+    secret = [k for k in options if k.lower() in SECRET_OPTIONS]
+    if secret or any("password=" in str(v).lower() for v in options.values()):
+        raise ValueError(f"credentials can't be stored in the catalog: {secret or 'url'}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + str(text).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def register_external(spark: SparkSession, layout: Layout, table: str, fmt: str,
                       path: str | None = None, options: dict | None = None,
-                      layer: str = "raw") -> str:
+                      layer: str = "raw", replace: bool = False) -> str:
     """Register a live table over a source without copying; a no-op if it exists.
 
     `fmt` is any Spark data source (parquet, csv, json, jdbc ...).  The table's
-    columns are the source's own names and types, in source order.  Parquet and ORC
-    folders become views that list their files at every read; read other files through
-    `live_table`.  Options are stored in the catalog, so credentials are refused.
+    columns are the source's own names and types, in source order.  Files are listed and other
+    sources asked at every read.  Options are stored in the catalog, so credentials are refused.
+    `replace` lets a source that has moved take the place of the old one.
     """
-    secret = [k for k in options or {} if k.lower() in SECRET_OPTIONS]
-    if secret or any("password=" in str(v).lower() for v in (options or {}).values()):
-        raise ValueError(f"credentials can't be stored in a catalog table: {secret or 'url'}")
+    options = options or {}
+    _refuse_secrets(options)
     layout.ensure_schema(spark, layer)
     qualified = layout.table(layer, table)
-    if path and not options and fmt in ("parquet", "orc"):
-        if not spark.catalog.tableExists(qualified):
-            spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified} AS SELECT * FROM {fmt}.`{path}`")
-        return qualified
-    opts = dict(options or {})
-    clause = ""
-    if opts:
-        clause = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in opts.items()) + ")"
-    where = f" LOCATION '{path}'" if path else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING {fmt}{clause}{where}")
+    pairs = ", ".join(f"{_quoted(k)} = {_quoted(v)}" for k, v in options.items())
+    if path:
+        return create_live_view(spark, qualified, f"SELECT * FROM {fmt}.`{path}`" + f" WITH ({pairs})" * bool(pairs), replace)
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING {fmt}" + f" OPTIONS ({pairs})" * bool(pairs))
     return qualified
 
 
-def live_table(spark: SparkSession, qualified: str) -> DataFrame:
-    """A registered table with its files as they are now."""
-    spark.catalog.refreshTable(qualified)
-    return spark.table(qualified)
-
-
 def load_seed(spark: SparkSession, seed: DataFrame, layout: Layout,
               table: str = "team_codes") -> str:
     """Replace the seed table with the given rows; loading again never doubles them."""
@@ -163,7 +178,12 @@ def land_csv(spark: SparkSession, path: str, layout: Layout, table: str | None =
                          table or default_table_name(path), mode=mode)
 
 
-def register_csv(spark: SparkSession, path: str, layout: Layout, table: str | None = None) -> str:
-    """A live all-text table over a CSV file; `live_table` reads it as the file is then."""
-    return register_external(spark, layout, table or default_table_name(path), "csv", path,
-                             {"header": "true", "escape": '"'})
+def register_csv(spark: SparkSession, path: str, layout: Layout, table: str | None = None,
+                 replace: bool = False) -> str:
+    """A live table over a CSV file or a folder of them: all text, empty fields '' as in `read_csv_text`."""
+    layout.ensure_schema(spark, "raw")
+    names = [c.replace("`", "``") for c in read_csv_text(spark, path).columns]
+    columns = ", ".join(f"coalesce(`{c}`, '') AS `{c}`" for c in names)
+    return create_live_view(
+        spark, layout.table("raw", table or default_table_name(path)),
+        f"""SELECT {columns} FROM csv.`{path}` WITH ('header' = 'true', 'escape' = '"', 'mode' = 'FAILFAST')""", replace)

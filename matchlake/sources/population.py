@@ -32,3 +32,8 @@ def population_csv(lines: DataFrame, columns: list[str] | None = None) -> DataFr
         F.from_csv(F.col("line"), ddl, {"escape": '"', "mode": "FAILFAST"}).alias("r"))
     return parsed.select(*[F.coalesce(F.col(f"r.c{i}"), F.lit("")).alias(n)
                            for i, n in enumerate(names)])
+
+
+def export_csv(lines: DataFrame, path: str) -> None:
+    """Write the population rows as a folder of CSV files, each with the header, for tools that read files."""
+    population_csv(lines).write.csv(path, header=True, escape='"', emptyValue="")

@@ -175,8 +175,16 @@ def test_csv_load_and_live_csv_table(spark, scratch):
     rows = sorted(tuple(r) for r in spark.table(table).collect())
     assert rows == [("Plain", "", "2021", "7"), ("a, b", "AAA", "2021", "5"), ('x "q"', "BBB", "2024", "")]
     live = register_csv(spark, path, layout, "population_live")
-    assert spark.table(live).columns == ["Country Name", "Country Code", "Year", "Value"]
-    assert spark.table(live).count() == 3
+    assert sorted(tuple(r) for r in spark.table(live).collect()) == rows
+    with open(os.path.join(folder, "more.csv"), "w", encoding="utf-8") as f:
+        f.write("Country Name,Country Code,Year,Value\nNew,NEW,2021,1\n")
+    with pytest.raises(ValueError):     # the name already stands for another source
+        register_csv(spark, folder, layout, "population_live")
+    assert register_csv(spark, folder, layout, "population_live", replace=True) == live
+    assert spark.table(live).count() == 4
+    with open(os.path.join(folder, "last.csv"), "w", encoding="utf-8") as f:
+        f.write("Country Name,Country Code,Year,Value\nLast,LST,2021,1\n")
+    assert spark.table(live).count() == 5 and register_csv(spark, folder, layout, "population_live") == live
 
 
 def test_json_lines_round_trip(spark, small_dir, scratch):
