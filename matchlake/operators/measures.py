@@ -102,7 +102,8 @@ def star_slice(fact: DataFrame, dimensions: dict[str, Dimension], by: list[str],
     the grouping column is the attribute's own name, and `filters` are conditions
     over fact columns and those attributes.  A condition on one dimension picks its rows before
     the join, so a fact row counts once however many of them it reaches; one that reaches none
-    is left out.  `result_filter` is a condition on the
+    is left out.  A condition over a dimension and the fact, or two dimensions, is tested on every row that they
+    reach together, and the fact row counts once in its group if any passes.  `result_filter` is a condition on the
     fact's result that narrows matches and goals but not the outcome counts.
     With `drop_empty`, groups whose measures are all NULL are left out.
     """
@@ -118,6 +119,8 @@ def star_slice(fact: DataFrame, dimensions: dict[str, Dimension], by: list[str],
         own[dim_name] = [c for c in left if _resolves(dimensions[dim_name].table.select(*attrs), c)]
         left = [c for c in left if not any(c is o for o in own[dim_name])]
     separate = all(_resolves(fact, c) for c in left)
+    if not separate:
+        joined = joined.withColumn("_fact_row", F.monotonically_increasing_id())
     for dim_name, attrs in needed.items():
         d = dimensions[dim_name]
         key = f"_{dim_name}_key"
@@ -131,6 +134,8 @@ def star_slice(fact: DataFrame, dimensions: dict[str, Dimension], by: list[str],
                              F.col(d.fact_key) == F.col(key), "inner" if own[dim_name] else "left").drop(key)
     for cond in left:
         joined = joined.where(cond)
+    if not separate:
+        joined = joined.dropDuplicates(["_fact_row", *out_cols])
     aggs = measure_aggregates(measures, result_filter)
     grouped = joined.groupBy(*out_cols).agg(*[c.alias(n) for n, c in aggs.items()])
     result = with_rates(grouped, measures).select(*out_cols, *measures)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchlake.operators.checks import Check, report_sql, run_checks
@@ -161,6 +161,44 @@ def append_history(spark: SparkSession, report: DataFrame, path: str, run_id: st
     tagged.write.mode("append").parquet(path)
 
 
+def daily_not_null_runs(all_matches: DataFrame) -> DataFrame:
+    """A check history by day of play: each day's rows under the matches' not-null checks.
+
+    One row per day and check, in the columns of the history; days are runs.
+    """
+    columns = NOT_NULL_COLUMNS["bronze_all_matches"]
+    days = all_matches.where("match_date IS NOT NULL").groupBy(F.to_date("match_date").alias("run_day")).agg(
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+    checks = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in columns]))
+    return days.select("run_day", checks).select(
+        F.col("run_day").cast("string").alias("run_id"), F.col("run_day").cast("timestamp_ntz").alias("run_at"),
+        F.lit("warn").alias("severity"), F.lit("bronze_all_matches").alias("table_name"), "column_name",
+        F.lit("not_null").alias("check_name"), "failures",
+        F.when(F.col("failures") > 0, "warn").otherwise("pass").alias("status"))
+
+
+def unusual_results(history: DataFrame, runs: int = 14, least_runs: int = 7, deviations: int = 3) -> DataFrame:
+    """Each run and check of a history, with the failures that its last `runs` runs let one expect.
+
+    A result is unusual if its failures exceed their mean by more than `deviations` sample standard
+    deviations; after constant runs that is any rise.  With fewer than `least_runs` earlier runs there
+    is no expectation.  The comparison is made in whole numbers, so no rounding decides it.
+    """
+    check = ["table_name", "column_name", "check_name"]
+    before = Window.partitionBy(*check).orderBy("run_at", "run_id").rowsBetween(-runs, -1)
+    exact = F.col("failures").cast("decimal(18,0)")
+    n, total, squares = (F.count("*").over(before).cast("decimal(4,0)"), F.sum(exact).over(before), F.sum(exact * exact).over(before))
+    rows = history.select("*", n.alias("n"), total.alias("total"), squares.alias("squares"))
+    # failures - total/n > k * deviation, with both sides multiplied by n and squared.
+    above = (F.col("n") * exact - F.col("total")).cast("decimal(18,0)")
+    spread = (F.col("n") * F.col("squares") - F.col("total") * F.col("total")).cast("decimal(30,0)")
+    enough = F.col("n") >= least_runs
+    return rows.select(
+        "run_id", "run_at", *check, "failures",
+        F.when(enough, F.col("total").cast("double") / F.col("n").cast("double")).alias("expected_failures"),
+        (enough & (above > 0) & (above * above * (F.col("n") - 1) > spread * F.col("n") * deviations ** 2)).alias("unusual"))
+
+
 # reference SQL -----------------------------------------------------------------
 
 def _sql_checks(kind: str):
@@ -184,3 +222,14 @@ QUALITY_SQL["data_check_report"] = (
     "SELECT *, 'warn' AS severity FROM (\n" + "\nUNION ALL\n".join(
         f"SELECT * FROM ({QUALITY_SQL[k]})" for k in
         ("check_not_null", "check_unique", "check_accepted_values", "check_foreign_keys")) + "\n)")
+
+QUALITY_SQL["unusual_check_results"] = """
+WITH runs AS (
+  SELECT CAST(match_date AS DATE) AS run_date, """ + ", ".join(
+    f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in NOT_NULL_COLUMNS["bronze_all_matches"]) + """
+  FROM bronze_all_matches WHERE match_date IS NOT NULL GROUP BY 1),
+checks AS (UNPIVOT runs ON * EXCLUDE (run_date) INTO NAME column_name VALUE failures)
+SELECT run_date, column_name, failures, CASE WHEN count(*) OVER w >= 7 THEN avg(failures) OVER w END AS expected_failures,
+       count(*) OVER w >= 7 AND failures > avg(failures) OVER w + 3 * stddev_samp(failures) OVER w AS unusual
+FROM checks WINDOW w AS (PARTITION BY column_name ORDER BY run_date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 
-from matchlake.plans import bronze, editions, goals, gold, kpis, quality, reconciliation, reports, silver, strength
+from matchlake.plans import bronze, editions, goals, gold, kpis, match_days, quality, reconciliation, reports, silver, strength
 from matchlake.plans.landing_sql import LANDING_SQL
 
 MODEL_SQL: dict[str, str] = {
@@ -43,6 +43,7 @@ MODEL_SQL: dict[str, str] = {
     "all_editions_match_load": editions.ALL_EDITIONS_MATCH_LOAD_SQL,
     "cross_feed_match_reconciliation": editions.CROSS_FEED_MATCH_RECONCILIATION_SQL,
     "team_results_against_population": strength.TEAM_RESULTS_AGAINST_POPULATION_SQL,
+    "match_days_by_any_grouping": match_days.MATCH_DAYS_BY_ANY_GROUPING_SQL,
     **reports.REPORT_SQL,
     **quality.QUALITY_SQL,
     **reconciliation.RECONCILIATION_SQL,

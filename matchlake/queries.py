@@ -501,6 +501,23 @@ def check_history(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def unusual_check_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Not-null checks of each day of play that fail far more often than on the days before."""
+    from matchlake.plans.quality import daily_not_null_runs, unusual_results
+    path = f"{_layout(spark).location}/daily_checks"
+    daily_not_null_runs(warehouse_for(spark, folder).bronze_all_matches).write.mode("append").parquet(path)
+    found = unusual_results(spark.read.parquet(path))
+    return found.selectExpr("CAST(run_at AS DATE) AS run_date", "column_name", "failures", "expected_failures", "unusual")
+
+
+def match_days_by_any_grouping(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct dates of play for all groupings by tournament, stadium and result, from stored bitmaps."""
+    from matchlake.plans.match_days import add_match_days, match_days
+    path = f"{_layout(spark).location}/match_days"
+    add_match_days(warehouse_for(spark, folder).gold_fct_matches, path)
+    return match_days(spark, path)
+
+
 def repeated_landing_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Tournament summary after the documents were landed twice in append mode."""
     from matchlake.plans.refresh import land_documents
