@@ -46,6 +46,7 @@ def _counts(rows, with_schema: bool) -> str:
 LANDING_SQL = {
     "flat_feed_snapshot_load": "SELECT * FROM match_feed",
     "flat_feed_external_table": "SELECT * FROM match_feed",
+    "incremental_refresh": "SELECT * FROM gold_fct_matches",
     "live_warehouse": "SELECT * FROM kpi_tournament_summary",
     "population_file_load": "SELECT * FROM population_csv_load",
     "population_external_table": "SELECT * FROM population_csv_load",

@@ -17,6 +17,9 @@ from matchlake.functions.lookups import population_country_code, population_shar
 from matchlake.functions.numeric import rounded_ratio
 from matchlake.operators.joins import DEFAULT_BROADCAST_ROWS, bounded, fits_broadcast
 
+MATCH_COLUMNS = ("match_id", "match_number", "round_number", "match_date", "stadium_id", "home_team_id", "away_team_id",
+                 "tournament_id", "group_id", "home_goals", "away_goals", "data_origin")
+
 
 def tournaments(all_matches: DataFrame) -> DataFrame:
     """One row per distinct (tournament_name, tournament_year), keyed on both."""
@@ -132,11 +135,7 @@ def matches(all_matches: DataFrame, tournaments_df: DataFrame, stadiums_df: Data
     keyed = keyed.join(away, F.col("away_team") == F.col("_a_name"), "left")
     keyed = keyed.join(bridge, (F.col("home_team_id") == F.col("_g_team"))
                        & (F.col("tournament_id") == F.col("_g_tour")), "left")
-    return keyed.select(
-        "match_id", "match_number", "round_number", "match_date", "stadium_id",
-        "home_team_id", "away_team_id", "tournament_id", "group_id", "home_goals",
-        "away_goals", "data_origin",
-    )
+    return keyed.select(*MATCH_COLUMNS)
 
 
 def _key_sql(*parts: str) -> str:
