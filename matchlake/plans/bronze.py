@@ -72,16 +72,17 @@ def flat_matches(match_feed: DataFrame, settings: FeedSettings = FeedSettings())
     )
 
 
-def document_matches(cup_documents: DataFrame, settings: FeedSettings = FeedSettings()) -> DataFrame:
-    """Conform the documents of one tournament: a row per match element.
+def document_matches(cup_documents: DataFrame, settings: FeedSettings = FeedSettings(),
+                     carried: tuple[str, ...] = ()) -> DataFrame:
+    """Conform the documents of one tournament: a row per match element, after the `carried` columns.
 
     A repeated document contributes its matches again.  match_number is the
     element's 1-based position in its document's array.
     """
-    elements = match_elements(named_documents(cup_documents, settings.document_tournament))
+    elements = match_elements(named_documents(cup_documents, settings.document_tournament), carried=carried)
     m = F.col("m")
     return elements.select(
-        F.col("name").alias("tournament_name"),
+        *carried, F.col("name").alias("tournament_name"),
         first_four_digits(F.col("name")).alias("tournament_year"),
         F.col("match_number"),
         m["round"].alias("round_number"),

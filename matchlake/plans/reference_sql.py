@@ -12,6 +12,7 @@ import re
 
 from matchlake.plans import bronze, editions, goals, gold, kpis, match_days, quality, reconciliation, reports, silver, strength
 from matchlake.plans.landing_sql import LANDING_SQL
+from matchlake.streaming.latest import LATEST_DOCUMENT_MATCHES_SQL
 
 MODEL_SQL: dict[str, str] = {
     "population_csv_load": bronze.POPULATION_CSV_LOAD_SQL,
@@ -44,6 +45,7 @@ MODEL_SQL: dict[str, str] = {
     "cross_feed_match_reconciliation": editions.CROSS_FEED_MATCH_RECONCILIATION_SQL,
     "team_results_against_population": strength.TEAM_RESULTS_AGAINST_POPULATION_SQL,
     "match_days_by_any_grouping": match_days.MATCH_DAYS_BY_ANY_GROUPING_SQL,
+    "latest_document_matches": LATEST_DOCUMENT_MATCHES_SQL,
     **reports.REPORT_SQL,
     **quality.QUALITY_SQL,
     **reconciliation.RECONCILIATION_SQL,

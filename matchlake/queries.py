@@ -568,6 +568,21 @@ def tournament_summary_streaming(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
+def latest_document_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches of each streamed document's latest version, once all have arrived."""
+    from matchlake.streaming.feeds import FeedStream
+    from matchlake.streaming.latest import keep_latest_matches, latest_matches
+    table, checkpoint = _stream_dirs(spark, "latest_documents")
+    keep_latest_matches(spark, FeedStream(folder, "cup_documents.parquet"), table, checkpoint).awaitTermination()
+    return latest_matches(spark, table)
+
+
+def document_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field path of the documents and the JSON types it has."""
+    from matchlake.sources.documents import field_profile
+    return field_profile(_source(spark, folder, "cup_documents"))
+
+
 def cross_feed_tournament_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per tournament label in each raw feed, and rows kept."""
     return _report("cross_feed_tournament_counts")(spark, folder)

@@ -8,7 +8,9 @@ before they are cast.  Broken JSON stops the job (FAILFAST).
 from __future__ import annotations
 
 import json
+from collections import Counter
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,21 +39,21 @@ def named_documents(documents: DataFrame, name: str, doc_col: str = "doc") -> Da
     return documents.where(parse_documents(F.col(doc_col), "name STRING")["name"] == name)
 
 
-def match_elements(documents: DataFrame, doc_col: str = "doc") -> DataFrame:
+def match_elements(documents: DataFrame, doc_col: str = "doc", carried: tuple[str, ...] = ()) -> DataFrame:
     """One row per element of each document's matches array, numbered from 1.
 
-    Columns: name, match_number and the element struct `m`.  An empty or absent
+    Columns: those `carried` along, name, match_number and the element struct `m`.  An empty or absent
     array yields no rows.  `documents` holds either whole documents in `doc_col`
     or a landed collection with `name` and `matches` (JSON text) columns.
     """
     if doc_col not in documents.columns and "matches" in documents.columns:
         matches = F.from_json(F.col("matches"), MATCHES_SCHEMA, {"mode": "FAILFAST"})
-        parsed = documents.select(F.struct(F.col("name").alias("name"),
-                                           matches.alias("matches")).alias("d"))
+        parsed = documents.select(*carried, F.struct(F.col("name").alias("name"),
+                                                     matches.alias("matches")).alias("d"))
     else:
-        parsed = documents.select(parse_documents(F.col(doc_col)).alias("d"))
-    return parsed.select(F.col("d.name").alias("name"), F.posexplode("d.matches").alias("pos", "m")) \
-        .select("name", (F.col("pos") + 1).cast("int").alias("match_number"), "m")
+        parsed = documents.select(*carried, parse_documents(F.col(doc_col)).alias("d"))
+    return parsed.select(*carried, F.col("d.name").alias("name"), F.posexplode("d.matches").alias("pos", "m")) \
+        .select(*carried, "name", (F.col("pos") + 1).cast("int").alias("match_number"), "m")
 
 
 # collections: key union, text values and sample-based schema --------------------
@@ -164,3 +166,39 @@ def read_json_lines(spark, path: str, doc_col: str = "doc") -> DataFrame:
     """A JSON-lines export of a collection: one document's text per line, blank lines skipped."""
     lines = spark.read.text(path).withColumnRenamed("value", doc_col)
     return lines.where(F.trim(F.col(doc_col)) != "")
+
+
+def _walk(value, path: str, found: Counter) -> None:
+    """Count (path, type) of everything below a parsed JSON value."""
+    inner = ((f"{path}.{key}" if path else key, v) for key, v in value.items()) if isinstance(value, dict) \
+        else ((f"{path}[]", v) for v in value)
+    for name, v in inner:
+        found[name, JSON_TYPES[type(v)]] += 1
+        if isinstance(v, (dict, list)):
+            _walk(v, name, found)
+
+
+JSON_TYPES = {dict: "object", list: "array", str: "string", int: "integer", float: "number", bool: "boolean", type(None): "null"}
+
+
+def field_profile(documents: DataFrame, doc_col: str = "doc") -> DataFrame:
+    """Every field path of the documents with each JSON type that it has: path, json_type, occurrences, documents.
+
+    A path is the keys from the top joined by '.', with '[]' for the elements of an array.  Documents may nest in
+    any way, which no declared schema covers, so a Python function walks them.  It adds up its counts before
+    it returns them: what is shuffled is one row per path, type and task.  Broken JSON stops the job.
+    """
+    def count(batches):
+        occurrences, rows = Counter(), Counter()
+        for batch in batches:
+            for text in batch["doc"].dropna():
+                found: Counter = Counter()
+                _walk(json.loads(text), "", found)
+                occurrences.update(found)
+                rows.update(found.keys())
+        yield pd.DataFrame([(*key, n, rows[key]) for key, n in occurrences.items()],
+                           columns=["path", "json_type", "occurrences", "documents"])
+
+    counted = documents.select(F.col(doc_col).alias("doc")).mapInPandas(
+        count, "path string, json_type string, occurrences long, documents long")
+    return counted.groupBy("path", "json_type").agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
