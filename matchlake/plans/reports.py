@@ -110,13 +110,10 @@ def goals_by_weekday(w) -> DataFrame:
 
 def _match_days(w, count) -> DataFrame:
     fact = w.gold_fct_matches
-    dates = w.gold_dim_date.select(F.col("date_id").alias("_d"), "weekday").distinct()
     names = w.gold_dim_tournaments.select(F.col("tournament_id").alias("_t"),
                                           "tournament_name").distinct()
-    joined = fact.join(bounded(dates, w.max_broadcast_rows), F.col("date_id") == F.col("_d"), "left") \
-        .join(bounded(names, w.max_broadcast_rows), F.col("tournament_id") == F.col("_t"), "left")
-    day = F.when(F.col("weekday").isNotNull(), F.col("date_id"))
-    return joined.groupBy("result", "tournament_name").agg(count(day).alias("days"))
+    joined = fact.join(bounded(names, w.max_broadcast_rows), F.col("tournament_id") == F.col("_t"), "left")
+    return joined.groupBy("result", "tournament_name").agg(count(F.col("date_id")).alias("days"))
 
 
 def match_days_by_result(w) -> DataFrame:
@@ -199,7 +196,7 @@ def kpi_invariants(w) -> DataFrame:
         metric("played", F.col("matches_played")),
         metric("outcomes", F.col("wins") + F.col("draws") + F.col("losses")),
     )))
-    sides = w.gold_fct_matches.select(F.lit("sides").alias("metric"), F.lit(2).cast("bigint").alias("value"))
+    sides = w.gold_fct_matches.agg((2 * F.count("*")).alias("value")).select(F.lit("sides").alias("metric"), "value")
     totals = sums.unionByName(sides).groupBy().pivot(
         "metric", ["wins", "losses", "goals_for", "goals_against", "played", "outcomes", "sides"]
     ).agg(F.sum("value"))

@@ -10,6 +10,7 @@ from decimal import Decimal
 
 import pytest
 
+from matchlake.operators.checks import Check, run_checks
 from matchlake.plans.quality import data_check_report
 from matchlake.plans import reports
 from matchlake.plans.warehouse import Warehouse
@@ -133,6 +134,47 @@ def test_reports(w):
                     ("draw", "Euro 2024"): 1}
 
 
+def test_origin_audit_page(w):
+    assert {tuple(r) for r in reports.origin_selector(w).collect()} == {("postgresql", False), ("mongodb", True)}
+    # Of the documents' matches, the unscored final shows neither England nor its stadium.
+    assert {tuple(r) for r in reports.origin_audit_by_team(w).collect()} == {("mongodb", "Italy", 2, 2), ("mongodb", "Wales", 4, 3)}
+    assert {tuple(r) for r in reports.origin_audit_by_stadium(w).collect()} == {("Arena Three", "mongodb", 1, 5)}
+
+
+def test_cross_filters(w):
+    assert {r.team_name for r in reports.cross_filter_teams(w).collect()} == {"Italy", "Wales", "England"}
+    assert {str(r.date_id) for r in reports.cross_filter_dates(w).collect()} == {"2021-06-13", "2021-07-11", "2024-06-14"}
+
+
+def test_default_sums(w):
+    # Match numbers, kick-off hours, home, away and all goals.
+    assert {tuple(r) for r in reports.default_sums_by_tournament(w).collect()} == {
+        ("Euro 2021", 15, 93, 4, 7, 11), ("Euro 2024", 6, 60, 5, 1, 6)}
+    assert tuple(reports.kpi_default_sums(w).first()) == (16, 6, 4, 6, 17, 17, 0, 22, Decimal("5.08"))
+
+
+def test_team_statistics_balance(w):
+    assert {tuple(r) for r in reports.kpi_invariants(w).collect()} == {
+        ("wins_equal_losses", 6, 6, True), ("goals_for_equal_against", 17, 17, True),
+        ("played_equals_outcomes", 16, 16, True), ("appearances_twice_matches", 16, 16, True)}
+
+
+def test_each_kind_of_check_counts_its_faults(spark):
+    child = spark.createDataFrame([(1, "a", "p1"), (1, "b", "p2"), (2, "wrong", "gone"), (2, "wrong", "gone"), (3, "bad", None),
+                                   (None, None, "p1")], "id int, kind string, parent_id string")
+    tables = {"child": child, "parent": spark.createDataFrame([("p1",), ("p2",), ("p2",), (None,)], "parent_id string"),
+              "clean": child.limit(0)}
+    found = run_checks([Check("child", "id", "not_null"), Check("child", "id", "unique"), Check("child", "parent_id", "not_null"),
+                        Check("child", "kind", "accepted_values", values=("a", "b")), Check("child", "id", "accepted_values", values=(1, 2, 3)),
+                        Check("child", "parent_id", "relationships", parent="parent"), Check("clean", "id", "not_null"),
+                        Check("clean", "kind", "accepted_values", values=("a",))], tables.__getitem__)
+    assert {tuple(r) for r in found.collect()} == {
+        ("child", "id", "not_null", 1, "warn"), ("child", "id", "unique", 2, "warn"), ("child", "parent_id", "not_null", 1, "warn"),
+        ("child", "kind", "accepted_values", 2, "warn"), ("child", "id", "accepted_values", 0, "pass"),
+        ("child", "parent_id", "relationships", 2, "warn"), ("clean", "id", "not_null", 0, "pass"),
+        ("clean", "kind", "accepted_values", 0, "pass")}
+
+
 def test_check_report_warns_on_unscored_final(w):
     report = data_check_report(w)
     warned = {(r.table_name, r.column_name, r.failures) for r in report.collect()
