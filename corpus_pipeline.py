@@ -7,12 +7,13 @@ other tables, and returns a DataFrame.  All but the last return the documents' o
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchlake.llm.line_dedup import without_repeated_lines
 from matchlake.llm.near_duplicates import keep_one_of_each
 from matchlake.llm.packing import packed_sequences
 from matchlake.llm.quality import keep_good
-from matchlake.llm.surrogates import replace_personal_data
+from matchlake.llm.surrogates import replace_personal_data, session_key
 from matchlake.llm.tokenizer import definition
 from matchlake.sources.workspace import work_folder, written
 
@@ -23,8 +24,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier line already holds."""
-    return without_repeated_lines(docs)
+    """Documents without the lines that an earlier line already holds; those that have no word left go."""
+    return without_repeated_lines(docs).where(F.col("text").rlike(r"\S"))
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with surrogates for personal data."""
-    return replace_personal_data(docs, key="matchlake")
+    return replace_personal_data(docs, session_key(spark))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ share, or that is itself a real entity, is drawn again.  Everything is column ex
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -189,7 +191,15 @@ def replace_personal_data(docs: DataFrame, key: str, id_column: str = "doc_id",
                            for c in docs.columns))
 
 
-def documents_with_surrogates(spark: SparkSession, folder: str, key: str = "matchlake") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret that the session's setting `spark.matchlake.surrogateKey` holds, else a new random one.
+
+    Whoever knows the key can test guesses against the output, so it belongs in no source file.
+    """
+    return spark.conf.get("spark.matchlake.surrogateKey", None) or token_hex(16)
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """Every document's text with its personal data replaced."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return replace_personal_data(docs, key).select("doc_id", "text")
+    return replace_personal_data(docs, key or session_key(spark)).select("doc_id", "text")
