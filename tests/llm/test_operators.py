@@ -142,6 +142,22 @@ def test_passages_side_by_side_keep_their_classes(spark):
         (3, 70, 80, 2, True), (4, 0, 80, 2, True), (4, 80, 70, 1, True)]
 
 
+def test_short_common_lines_and_repeated_words_are_no_passages(spark):
+    rng = random.Random(12)
+    line = words(rng, 44, 100_000)
+    texts = [f"{words(rng, 60, 100_000)} {line} {words(rng, 60, 100_000)}" for _ in range(40)]
+    texts += [" ".join([*["one"] * (60 + k), *["two"] * 3, words(rng, 60, 100_000)]) for k in range(2)]
+    docs = spark.createDataFrame([*enumerate(texts), (None, texts[0]), (50, None)], "doc_id long, text string")
+    found = passages.repeated_passages(docs).collect()
+    assert {r.doc_id for r in found} == {40, 41} and all(r.n_words >= 50 and r.class_id == 40 for r in found)
+
+
+def test_leftovers_of_overlapping_passages_join_their_neighbour():
+    first, last, owner = np.array([0, 40, 200]), np.array([70, 110, 260]), np.array([1, 2, 0])
+    assert passages.passages_of(first, last, owner, 50) == [(0, 110, 1), (200, 260, 0)]
+    assert passages.passages_of(first, last + [0, 10, 0], owner, 50) == [(0, 70, 1), (70, 120, 2), (200, 260, 0)]
+
+
 def test_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     points = rng.normal(size=(400, 8)).round(1)
