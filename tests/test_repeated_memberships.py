@@ -3,7 +3,11 @@
 import glob
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
+from matchlake.operators.checks import Check, run_checks
+from matchlake.operators.measures import star_slice
+from matchlake.plans import kpis, quality, reports
 from matchlake.plans.warehouse import Warehouse
 from tests.tables import POPULATION_HEADER, write_tables
 
@@ -23,3 +27,37 @@ def test_matches_are_stored_once_however_many_groups_their_team_is_in(spark):
     files = glob.glob(f"{w.work_dir.removeprefix('file:')}/*/**/*.parquet", recursive=True)
     stored = [pq.ParquetFile(f).metadata.num_rows for f in files if "match_id" in pq.ParquetFile(f).schema_arrow.names]
     assert sum(stored) == len(feed)
+
+
+def test_matches_are_counted_for_each_group_without_repeating_them(spark):
+    feed = [(str(k), "1", "12/06/2021 21:00", "Park", "Aland", away, f"Group {g}", score)
+            for k, (away, g, score) in enumerate([("Borland", "A", "2 - 1"), ("Borland", "B", "0 - 0"), ("Cerland", "C", ""), ("Cerland", "C", "1 - 4")])]
+    feed += [("9", "Final", "11/07/2021 21:00", None, "Nowhere", "Aland", None, "0 - 3"), ("10", "Final", None, "Park", None, "Cerland", None, None)]
+    feed = [(*row[:2], row[2] or "1/7/2021 9:00", *row[3:]) for row in feed]
+    folder = write_tables(feed, [{"name": "Euro 2024", "matches": []}], [POPULATION_HEADER], [("Aland", "ALA"), ("Aland", "ALB"), ("Cerland", "CER")])
+    w = Warehouse.from_folder(spark, folder)
+    fact = w.gold_fct_matches
+    same = lambda a, b: sorted(map(str, a.collect())) == sorted(map(str, b.collect()))
+    assert same(w.kpi_team_stats, kpis.team_stats(fact, w.gold_dim_teams))
+    assert same(w.kpi_group_standings, kpis.group_standings(fact, w.gold_dim_teams, w.gold_dim_groups))
+    assert same(w.kpi_stadium_stats, kpis.stadium_stats(fact, w.gold_dim_stadiums))
+    assert same(w.kpi_tournament_summary, kpis.tournament_summary(fact))
+    for by in (["result"], ["teams.team_code"], ["stadiums.stadium_name", "data_origin"], []):
+        whole = star_slice(fact, reports.star_dimensions(w), by, result_filter=F.col("result") == "draw")
+        assert same(reports.slice_star(w, by, result_filter=F.col("result") == "draw"), whole)
+    found = quality.run_declared(w)
+    assert same(found, run_checks(*_whole_tables(w)))
+    for df in (reports.measures_by_tournament(w), reports.measures_by_team_role(w), reports.cross_filter_dates(w)):
+        assert "explode" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def _whole_tables(w):
+    """The declared checks over the whole tables, with each match repeated for its groups."""
+    checks, renamed = [], {}
+    for c in quality.declared_checks():
+        if c.kind == "relationships" and c.column in ("home_team_id", "away_team_id"):
+            name = f"teams as {c.column}"
+            renamed[name] = getattr(w, c.parent).select(F.col("team_id").alias(c.column))
+            c = Check(c.table, c.column, c.kind, parent=name)
+        checks.append(c)
+    return checks, lambda name: renamed[name] if name in renamed else getattr(w, name)
