@@ -22,14 +22,15 @@ from matchlake.sources.workspace import work_folder, written
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_distinct_words",
           "n_lines", "n_upper", "n_digits", "n_punctuation", "n_bytes"]
 SYMBOLS = b"#*$%&|<>"
+SLICE_BYTES = 1 << 20       # counting takes some 25 times the memory of the text at hand
 # What the trees see, and whether the chance of being good may only fall (-1) as it grows.
 FEATURES = {"log_words": 0, "mean_word": 0, "symbols": -1, "dup_lines": -1, "repeat_words": -1,
             "distinct_words": 0, "upper": 0, "digits": 0, "punctuation": 0, "line_words": 0}
 
 
 def _class_table(characters: bytes) -> np.ndarray:
-    table = np.zeros(256, np.int64)
-    table[list(characters)] = 1
+    table = np.zeros(256, bool)
+    table[list(characters)] = True
     return table
 
 
@@ -82,8 +83,8 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     joined = np.frombuffer("".join(texts.to_pylist()).encode(), np.uint8)
     ends = np.cumsum(sizes)
     for name, table in BYTE_CLASSES.items():
-        running = np.concatenate([[0], np.cumsum(table[joined])])
-        counts[name] = running[ends] - running[ends - sizes]
+        found = np.flatnonzero(table[joined])
+        counts[name] = np.searchsorted(found, ends) - np.searchsorted(found, ends - sizes)
     return counts
 
 
@@ -111,7 +112,7 @@ def document_statistics(docs: DataFrame, id_column: str = "doc_id",
     A null text has zero of everything; repeated rows each get their own row.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             counts = text_counts(batch.column("text"))
             yield pa.record_batch([batch.column("doc_id"), *(pa.array(counts[c]) for c in COUNTS)],
                                   ["doc_id", *COUNTS])
@@ -164,7 +165,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, least_chance: float = 0.5) ->
     model = train(statistics, labels)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE_BYTES):
             yield batch.filter(_judged(text_counts(batch.column("text")), model, least_chance)[2])
 
     return docs.mapInArrow(run, docs.schema)

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import random
+import tracemalloc
 import zlib
 from itertools import combinations
 
@@ -266,6 +267,16 @@ def test_language_score_does_not_depend_on_the_other_texts():
     assert found[0] == found[1]
 
 
+def test_text_statistics_take_little_memory():
+    texts = pa.array([("w" * 998 + ",\n") * 1000] * 4)
+    tracemalloc.start()
+    counts = quality.text_counts(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counts["n_punctuation"].tolist() == [1000] * 4
+    assert peak < 8 * texts.nbytes
+
+
 def test_quality_rules(spark, docs):
     rng = random.Random(2)
     good = [words(rng, 80, 5000) for _ in range(80)]
