@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchlake.operators.checks import Check, run_checks
 from matchlake.operators.measures import star_slice
 from matchlake.plans import kpis, quality, reports
-from matchlake.plans.warehouse import Warehouse
+from matchlake.plans.warehouse import Warehouse, spread
 from tests.tables import POPULATION_HEADER, write_tables
 
 
@@ -51,6 +51,11 @@ def test_matches_are_counted_for_each_group_without_repeating_them(spark):
         assert "explode" not in df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_rows_are_only_shuffled_if_most_cores_would_idle(spark):
+    partitions = lambda before: spread(spark.range(100).repartition(before), 12).rdd.getNumPartitions()
+    assert [partitions(n) for n in (2, 5, 6, 11, 12, 20)] == [12, 12, 6, 11, 12, 20]
+
+
 def _whole_tables(w):
     """The declared checks over the whole tables, with each match repeated for its groups."""
     checks, renamed = [], {}
