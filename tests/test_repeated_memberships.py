@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchlake.operators.checks import Check, run_checks
 from matchlake.operators.measures import star_slice
-from matchlake.plans import kpis, quality, reports
+from matchlake.plans import kpis, quality, reports, silver
 from matchlake.plans.warehouse import Warehouse, spread
 from tests.tables import POPULATION_HEADER, write_tables
 
@@ -51,6 +51,30 @@ def test_matches_are_counted_for_each_group_without_repeating_them(spark):
         assert "explode" not in df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_counting_matches_stores_none_of_their_ids(spark):
+    feed = [(str(k), "1", "12/06/2021 21:00", "Park", home, "Borland", group, "2 - 1")
+            for k, (home, group) in enumerate([("Aland", "Group A"), ("Aland", "Group B"), (None, "Group B"), ("Aland", None)])]
+    folder = write_tables(feed, [{"name": "Euro 2024", "matches": []}], [POPULATION_HEADER], [("Aland", "ALA")])
+    w = Warehouse.from_folder(spark, folder)
+    assert [(r.matches_hosted, r.home_wins) for r in w.kpi_stadium_stats.collect()] == [(7, 7)]
+    assert {r.team_name: r.matches_played for r in w.kpi_team_stats.collect() if r.team_name} == {"Aland": 6, "Borland": 7}
+    assert [r.full_date.day for r in w.gold_dim_date.collect()] == [12]
+    reports.measures_by_tournament(w).collect()
+    files = glob.glob(f"{w.work_dir.removeprefix('file:')}/*/**/*.parquet", recursive=True)
+    assert files and not [f for f in files if "match_id" in pq.ParquetFile(f).schema_arrow.names]
+    assert w.counted_matches.exceptAll(w.keyed_matches).isEmpty() and w.keyed_matches.exceptAll(w.counted_matches).isEmpty()
+
+
+def test_entities_are_the_same_from_the_sides_as_from_all_matches(spark):
+    matches = spark.createDataFrame(
+        [("Cup", 2021, "Group A", "Aland", "Borland"), ("Cup", 2021, "Group B", "Borland", None), ("Cup", 2024, None, "Cerland", "Aland"),
+         (None, None, None, None, "Derland"), ("Cup", 2021, "Group A", "Aland", "Borland")],
+        "tournament_name string, tournament_year int, group_name string, home_team string, away_team string")
+    sides = silver.distinct_sides(matches)
+    for derive in (silver.tournaments, silver.groups, silver.team_names, silver.team_groups):
+        assert sorted(map(str, derive(sides).collect())) == sorted(map(str, derive(matches).collect()))
+
+
 def test_rows_are_only_shuffled_if_most_cores_would_idle(spark):
     partitions = lambda before: spread(spark.range(100).repartition(before), 12).rdd.getNumPartitions()
     assert [partitions(n) for n in (2, 5, 6, 11, 12, 20)] == [12, 12, 6, 11, 12, 20]
