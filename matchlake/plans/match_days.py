@@ -15,14 +15,22 @@ from pyspark.sql import functions as F
 GROUPS = {"tournament_id": "by_tournament", "stadium_id": "by_stadium", "result": "by_result"}
 
 
+def day_sets(fact: DataFrame) -> DataFrame:
+    """The bitmap of dates of each tournament, stadium and result in `fact`.
+
+    Bitmaps are large and are only made once the matches have come down to their distinct dates.
+    """
+    day = F.unix_date("date_id")
+    return fact.select(*GROUPS, "date_id").distinct().groupBy(*GROUPS, F.bitmap_bucket_number(day).alias("bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("days"))
+
+
 def add_match_days(fact: DataFrame, path: str) -> None:
     """Add the matches in `fact` to the store at `path`; what is there is neither read nor changed.
 
     Adding a match again changes no count.
     """
-    day = F.unix_date("date_id")
-    fact.groupBy(*GROUPS, F.bitmap_bucket_number(day).alias("bucket")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("days")).write.mode("append").parquet(path)
+    day_sets(fact).write.mode("append").parquet(path)
 
 
 def match_days(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from matchlake.operators.checks import Check, run_checks
 from matchlake.operators.measures import star_slice
 from matchlake.plans import kpis, quality, reports, silver
+from matchlake.plans.match_days import day_sets
 from matchlake.plans.warehouse import Warehouse, spread
+from matchlake.queries import warehouse_for
 from tests.tables import POPULATION_HEADER, write_tables
 
 
@@ -75,6 +77,12 @@ def test_entities_are_the_same_from_the_sides_as_from_all_matches(spark):
         assert sorted(map(str, derive(sides).collect())) == sorted(map(str, derive(matches).collect()))
 
 
+def test_bitmaps_are_made_of_distinct_dates(spark, small_dir):
+    text = day_sets(warehouse_for(spark, small_dir).counted_fct_matches)._jdf.queryExecution().optimizedPlan().toString()
+    bitmaps, dates = text.split("bitmap_construct_agg", 1)
+    assert "Aggregate [tournament_id" in dates and "team_name" not in dates
+
+
 def test_rows_are_only_shuffled_if_most_cores_would_idle(spark):
     partitions = lambda before: spread(spark.range(100).repartition(before), 12).rdd.getNumPartitions()
     assert [partitions(n) for n in (2, 5, 6, 11, 12, 20)] == [12, 12, 6, 11, 12, 20]
